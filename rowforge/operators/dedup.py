@@ -1,0 +1,28 @@
+"""Keeping one row per key."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def latest_per_key(df: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """One row per key: the row with the greatest ``by`` values, compared in order.
+
+    Written as a single ``max(struct(...))`` aggregate, so Spark combines rows
+    on the map side and never sorts or gathers a whole group; a key holding a
+    third of all rows costs one partial maximum per partition.  The remaining
+    columns follow ``by`` in the struct, so exact repeats collapse and any
+    remaining tie is broken deterministically.
+    """
+    keys = list(keys)
+    rest = [c for c in df.columns if c not in keys and c not in by]
+    best = F.max(F.struct(*[F.col(c) for c in list(by) + rest])).alias("_best")
+    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in df.columns if c not in keys]).select(*df.columns)
+
+
+def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
+    """Collapse rows that share ``key`` when they are known to be identical copies."""
+    return df.dropDuplicates([key])
