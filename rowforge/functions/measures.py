@@ -24,8 +24,13 @@ def tenths_c_to_f(col: Column | str, digits: int = 2) -> Column:
 
 
 def format_measure(col: Column | str, digits: int = 2, suffix: str = "") -> Column:
-    """Fixed-decimal text of a number followed by a unit, e.g. ``-3.10F``."""
-    return F.format_string(f"%.{digits}f{suffix}", _col(col))
+    """Fixed-decimal text of a number followed by a unit, e.g. ``-3.10F``.
+
+    The number is rounded half away from zero into a decimal with exactly
+    ``digits`` places, whose text always shows them all.
+    """
+    fixed = F.round(_col(col), digits).cast(f"decimal(38,{digits})")
+    return F.concat(fixed.cast("string"), F.lit(suffix))
 
 
 def safe_ratio(num: Column | str, den: Column | str, default: float = 0.0) -> Column:
