@@ -22,7 +22,7 @@ def persons(spark: SparkSession, base_dir: str) -> DataFrame:
     return one_row_per_key(read_table(spark, base_dir, "profiles").select(*PERSON_COLUMNS), "person_id")
 
 
-PERSONS_SQL = "p AS (SELECT DISTINCT person_id, name, age, friends FROM profiles)\n"
+PERSONS_CTE = "p AS (SELECT DISTINCT person_id, name, age, friends FROM profiles)\n"
 
 
 def _with_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def friends_by_age_avg(spark: SparkSession, base_dir: str) -> DataFrame:
     return _with_counts(spark, base_dir).groupBy("age").agg(F.avg("friends").alias("avg_friends"))
 
 
-FRIENDS_BY_AGE_AVG_SQL = "WITH " + PERSONS_SQL + """SELECT age, avg(friends) AS avg_friends
+FRIENDS_BY_AGE_AVG_SQL = "WITH " + PERSONS_CTE + """SELECT age, avg(friends) AS avg_friends
 FROM p WHERE age IS NOT NULL AND friends IS NOT NULL GROUP BY age"""
 
 
@@ -49,7 +49,7 @@ def friends_by_age_rounded(spark: SparkSession, base_dir: str) -> DataFrame:
     return sums.select("age", round_half_up_ratio("_s", "_n", 2).cast("double").alias("avg_friends")).orderBy("age")
 
 
-FRIENDS_BY_AGE_ROUNDED_SQL = "WITH " + PERSONS_SQL + """SELECT age,
+FRIENDS_BY_AGE_ROUNDED_SQL = "WITH " + PERSONS_CTE + """SELECT age,
        CAST(round(CAST(sum(friends) AS DECIMAL(38, 10)) / count(*), 2) AS DOUBLE) AS avg_friends
 FROM p WHERE age IS NOT NULL AND friends IS NOT NULL GROUP BY age ORDER BY age"""
 
@@ -60,7 +60,7 @@ def people_count_by_age(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.orderBy(F.asc_nulls_first("age"))
 
 
-PEOPLE_COUNT_BY_AGE_SQL = "WITH " + PERSONS_SQL + """SELECT age, count(*) AS n_people
+PEOPLE_COUNT_BY_AGE_SQL = "WITH " + PERSONS_CTE + """SELECT age, count(*) AS n_people
 FROM p GROUP BY age ORDER BY age ASC NULLS FIRST"""
 
 TEENAGERS_QUERY = "SELECT person_id, name, age, friends FROM people WHERE age >= 13 AND age <= 19"
@@ -71,7 +71,7 @@ def teenagers_sql(spark: SparkSession, base_dir: str) -> DataFrame:
     return sql_over_view(spark, TEENAGERS_QUERY, people=persons(spark, base_dir))
 
 
-TEENAGERS_SQL_SQL = "WITH " + PERSONS_SQL + """SELECT person_id, name, age, friends FROM p
+TEENAGERS_SQL_SQL = "WITH " + PERSONS_CTE + """SELECT person_id, name, age, friends FROM p
 WHERE age BETWEEN 13 AND 19"""
 
 
@@ -80,7 +80,7 @@ def people_under_21(spark: SparkSession, base_dir: str) -> DataFrame:
     return filter_compare(persons(spark, base_dir), "age", "<", 21)
 
 
-PEOPLE_UNDER_21_SQL = "WITH " + PERSONS_SQL + "SELECT person_id, name, age, friends FROM p WHERE age < 21"
+PEOPLE_UNDER_21_SQL = "WITH " + PERSONS_CTE + "SELECT person_id, name, age, friends FROM p WHERE age < 21"
 
 
 def people_age_plus_ten(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -88,4 +88,4 @@ def people_age_plus_ten(spark: SparkSession, base_dir: str) -> DataFrame:
     return persons(spark, base_dir).select("person_id", "name", (F.col("age") + 10).alias("age_plus_ten"))
 
 
-PEOPLE_AGE_PLUS_TEN_SQL = "WITH " + PERSONS_SQL + "SELECT person_id, name, age + 10 AS age_plus_ten FROM p"
+PEOPLE_AGE_PLUS_TEN_SQL = "WITH " + PERSONS_CTE + "SELECT person_id, name, age + 10 AS age_plus_ten FROM p"

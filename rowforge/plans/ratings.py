@@ -52,7 +52,7 @@ def _titles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the effective ratings, shared by the queries below.
-EFFECTIVE_RATINGS_SQL = """
+EFFECTIVE_RATINGS_CTE = """
 e AS (
   SELECT user_id, movie_id, rating, rated_at FROM (
     SELECT user_id, movie_id, rating, rated_at,
@@ -72,7 +72,7 @@ def ratings_deduplicated(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-RATINGS_DEDUPLICATED_SQL = "WITH " + EFFECTIVE_RATINGS_SQL + "SELECT * FROM e"
+RATINGS_DEDUPLICATED_SQL = "WITH " + EFFECTIVE_RATINGS_CTE + "SELECT * FROM e"
 
 
 def ratings_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def ratings_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 RATINGS_HISTOGRAM_SQL = (
-    "WITH " + EFFECTIVE_RATINGS_SQL
+    "WITH " + EFFECTIVE_RATINGS_CTE
     + "SELECT rating, count(*) AS n_ratings FROM e GROUP BY rating ORDER BY rating"
 )
 
@@ -99,7 +99,7 @@ def popular_movies_top10(spark: SparkSession, base_dir: str, k: int = 10) -> Dat
 
 
 POPULAR_MOVIES_TOP10_SQL = (
-    "WITH " + EFFECTIVE_RATINGS_SQL
+    "WITH " + EFFECTIVE_RATINGS_CTE
     + """, c AS (SELECT movie_id, count(*) AS n_ratings FROM e GROUP BY movie_id)
 SELECT CAST(row_number() OVER (ORDER BY n_ratings DESC, movie_id) AS INTEGER) AS rank,
        movie_id, n_ratings
@@ -118,7 +118,7 @@ def popular_movies_named(spark: SparkSession, base_dir: str, k: int = 10) -> Dat
 
 
 POPULAR_MOVIES_NAMED_SQL = (
-    "WITH " + EFFECTIVE_RATINGS_SQL
+    "WITH " + EFFECTIVE_RATINGS_CTE
     + """, c AS (SELECT movie_id, count(*) AS n_ratings FROM e GROUP BY movie_id),
 t AS (SELECT CAST(row_number() OVER (ORDER BY n_ratings DESC, movie_id) AS INTEGER) AS rank,
              movie_id, n_ratings FROM c ORDER BY n_ratings DESC, movie_id LIMIT 10)
@@ -134,7 +134,7 @@ def most_rated_movie(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 MOST_RATED_MOVIE_SQL = (
-    "WITH " + EFFECTIVE_RATINGS_SQL
+    "WITH " + EFFECTIVE_RATINGS_CTE
     + """, c AS (SELECT movie_id, count(*) AS n_ratings FROM e GROUP BY movie_id),
 t AS (SELECT movie_id, n_ratings FROM c ORDER BY n_ratings DESC, movie_id LIMIT 1)
 SELECT t.movie_id, m.title, t.n_ratings FROM t LEFT JOIN movies m ON m.movie_id = t.movie_id"""
@@ -198,7 +198,7 @@ def movie_rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 MOVIE_RATING_SUMMARY_SQL = (
-    "WITH " + EFFECTIVE_RATINGS_SQL
+    "WITH " + EFFECTIVE_RATINGS_CTE
     + """SELECT s.movie_id, m.title, s.n_ratings, s.avg_rating FROM (
   SELECT movie_id, count(*) AS n_ratings, avg(rating) AS avg_rating FROM e GROUP BY movie_id) s
 LEFT JOIN movies m ON m.movie_id = s.movie_id"""
@@ -216,7 +216,7 @@ def top_rated_movies_min_support(
 
 
 TOP_RATED_MOVIES_MIN_SUPPORT_SQL = (
-    "WITH " + EFFECTIVE_RATINGS_SQL
+    "WITH " + EFFECTIVE_RATINGS_CTE
     + """, s AS (SELECT movie_id, count(*) AS n_ratings, avg(rating) AS avg_rating
       FROM e GROUP BY movie_id HAVING count(*) >= 100),
 t AS (SELECT CAST(row_number() OVER (ORDER BY avg_rating DESC, n_ratings DESC, movie_id) AS INTEGER) AS rank,
@@ -259,7 +259,7 @@ def genre_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 GENRE_POPULARITY_SQL = (
-    "WITH " + EFFECTIVE_RATINGS_SQL
+    "WITH " + EFFECTIVE_RATINGS_CTE
     + """, mg AS (SELECT movie_id, CAST(g.i - 1 AS INTEGER) AS genre_id
        FROM movies, LATERAL (SELECT unnest(range(1, len(genre_flags) + 1)) AS i) g
        WHERE genre_flags[g.i] = 1),
@@ -282,7 +282,7 @@ def user_rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 USER_RATING_SUMMARY_SQL = (
-    "WITH " + EFFECTIVE_RATINGS_SQL
+    "WITH " + EFFECTIVE_RATINGS_CTE
     + """SELECT user_id, count(*) AS n_ratings, avg(rating) AS avg_rating,
        make_timestamp(min(rated_at) * 1000000) AS first_rated_at,
        make_timestamp(max(rated_at) * 1000000) AS last_rated_at
@@ -306,7 +306,7 @@ def monthly_rating_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 MONTHLY_RATING_COUNTS_SQL = (
-    "WITH " + EFFECTIVE_RATINGS_SQL
+    "WITH " + EFFECTIVE_RATINGS_CTE
     + """SELECT strftime(make_timestamp(rated_at * 1000000), '%Y-%m') AS month,
        count(*) AS n_ratings, count(DISTINCT user_id) AS n_users
 FROM e GROUP BY 1"""
@@ -333,7 +333,7 @@ def ratings_kfold_split(spark: SparkSession, base_dir: str, k: int = 5) -> DataF
 
 
 RATINGS_KFOLD_SPLIT_SQL = (
-    "WITH " + EFFECTIVE_RATINGS_SQL
+    "WITH " + EFFECTIVE_RATINGS_CTE
     + """SELECT user_id, movie_id, rating, rated_at,
        CAST(floor((row_number() OVER (ORDER BY rated_at, user_id, movie_id) - 1) * 5
                   / count(*) OVER ()) + 1 AS INTEGER) AS fold
@@ -360,7 +360,7 @@ def ratings_holdout_per_user(
 
 
 RATINGS_HOLDOUT_PER_USER_SQL = (
-    "WITH " + EFFECTIVE_RATINGS_SQL
+    "WITH " + EFFECTIVE_RATINGS_CTE
     + """SELECT user_id, movie_id, rating, rated_at,
        CASE WHEN row_number() OVER (PARTITION BY user_id ORDER BY rated_at, movie_id) BETWEEN 1 AND 10
             THEN 'test' ELSE 'train' END AS split
@@ -375,7 +375,7 @@ def ratings_train_test_split(spark: SparkSession, base_dir: str, seed: int = 42)
 
 
 RATINGS_TRAIN_TEST_SPLIT_SQL = (
-    "WITH " + EFFECTIVE_RATINGS_SQL
+    "WITH " + EFFECTIVE_RATINGS_CTE
     + """SELECT user_id, movie_id, rating, rated_at,
        CASE WHEN substr(md5(CAST(user_id AS VARCHAR) || ':' || CAST(movie_id AS VARCHAR) || ':42'), 1, 8)
                  < '80000000' THEN 'train' ELSE 'test' END AS split

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rowforge.operators.ranking import top_k, top_k_per_group
 from rowforge.operators.similarity import item_similarity, neighbours_of, symmetric_pairs
-from rowforge.plans.ratings import EFFECTIVE_RATINGS_SQL, effective_ratings, movies
+from rowforge.plans.ratings import EFFECTIVE_RATINGS_CTE, effective_ratings, movies
 from rowforge.session import fresh_dir
 from rowforge.sources.files import scan_delimited, sink_delimited_text, write_table
 
@@ -39,7 +39,7 @@ def movie_similarities_all_pairs(spark: SparkSession, base_dir: str) -> DataFram
 
 # Reference SQL (DuckDB): the pair sums over co-raters of the effective ratings.
 PAIR_SUMS_SQL = (
-    "WITH " + EFFECTIVE_RATINGS_SQL
+    "WITH " + EFFECTIVE_RATINGS_CTE
     + """, p AS (
   SELECT a.movie_id AS movie_1, b.movie_id AS movie_2,
          sum(a.rating * b.rating) AS sxy, sum(a.rating * a.rating) AS sxx,
