@@ -52,6 +52,7 @@ def parse_access_log(df: DataFrame, col: str = "value", keep: tuple[str, ...] =
         line.alias("_line"),
         line.rlike(ACCESS_LOG_PATTERN).alias("_matched"),
         F.split(F.regexp_replace(line, ACCESS_LOG_PATTERN, template), _SEP).alias("_parts"),
+        F.split(line, " ", 6).alias("_head"),
     )
     parts = F.col("_parts")
     clean_split = F.size(parts) == _GROUPS
@@ -61,7 +62,13 @@ def parse_access_log(df: DataFrame, col: str = "value", keep: tuple[str, ...] =
             F.regexp_extract(F.col("_line"), ACCESS_LOG_PATTERN, i)
         )
 
-    ts = F.try_to_timestamp(group(4), F.lit(ACCESS_LOG_TIME_FORMAT))
+    # On a matching line host, ident and user hold no blanks, so the time
+    # field always sits in the fourth and fifth blank-separated pieces:
+    # "[dd/Mon/yyyy:HH:MM:SS" and "+hhmm]".  Reading it there keeps ``ts`` and
+    # ``parsed`` cheap when a filter on them is pushed below this projection.
+    head = F.col("_head")
+    ts_text = F.concat(F.substring(F.get(head, 3), 2, 20), F.lit(" "), F.substring(F.get(head, 4), 1, 5))
+    ts = F.try_to_timestamp(ts_text, F.lit(ACCESS_LOG_TIME_FORMAT))
     ok = F.col("_matched") & ts.isNotNull()
     combined = group(10) != ""
     size_text = group(9)

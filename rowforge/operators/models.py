@@ -117,14 +117,51 @@ def dense_index(df: DataFrame, col: str, name: str = "idx") -> DataFrame:
     return numbered.select(col, (F.col("_p") - 1).cast("int").alias(name))
 
 
+INT32_MAX = 2**31 - 1
+
+
+def _fit_int32(df: DataFrame, cols: Sequence[str]) -> dict[str, bool]:
+    """For each column, whether all its values lie in 0..2^31-1 (one aggregate for all)."""
+    aggs = []
+    for c in cols:
+        aggs += [F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}")]
+    row = df.agg(*aggs).collect()[0]
+    return {
+        c: row[f"lo_{c}"] is None or (row[f"lo_{c}"] >= 0 and row[f"hi_{c}"] <= INT32_MAX) for c in cols
+    }
+
+
+def _id_index(df: DataFrame, col: str, name: str, fits: bool) -> DataFrame | None:
+    """None when the ids already fit ALS's 32-bit range, else a dense index table."""
+    if fits:
+        return None
+    return dense_index(df, col, name).checkpoint(eager=True)
+
+
 @dataclass
 class FactorModel:
-    model: ALSModel
-    users: DataFrame  # (user, user_idx)
-    items: DataFrame  # (item, item_idx)
+    model: ALSModel | None
+    users: DataFrame | None  # (user, user_idx), or None when ids are used as they are
+    items: DataFrame | None  # (item, item_idx), or None when ids are used as they are
     user_col: str
     item_col: str
 
+    def to_index(self, df: DataFrame, which: str) -> DataFrame:
+        col, table, idx = (
+            (self.user_col, self.users, "user_idx") if which == "user" else (self.item_col, self.items, "item_idx")
+        )
+        if table is None:
+            return df.withColumn(idx, F.col(col).cast("int"))
+        return df.join(table, col)
+
+    def from_index(self, df: DataFrame, which: str) -> DataFrame:
+        col, table, idx = (
+            (self.user_col, self.users, "user_idx") if which == "user" else (self.item_col, self.items, "item_idx")
+        )
+        if table is None:
+            return df.withColumn(col, F.col(idx).cast("long"))
+        return df.join(table, idx)
+
 
 def als_fit(
     ratings: DataFrame,
@@ -138,15 +175,17 @@ def als_fit(
 ) -> FactorModel:
     """Explicit-feedback ALS on ratings whose ids may exceed 32 bits.
 
-    Ids are first mapped to dense 32-bit indexes (checkpointed), the model is
-    fitted on the indexes, and the index tables are kept to map results back.
+    Ids that do not all fit in 0..2^31-1 are first mapped to dense 32-bit
+    indexes (checkpointed), the model is fitted on the indexes, and the index
+    tables are kept to map results back; ids that fit are used as they are.
     """
-    users = dense_index(ratings, user, "user_idx").checkpoint(eager=True)
-    items = dense_index(ratings, item, "item_idx").checkpoint(eager=True)
-    indexed = (
-        ratings.join(users, user)
-        .join(items, item)
-        .select("user_idx", "item_idx", F.col(rating).cast("float").alias("rating"))
+    ratings = ratings.select(user, item, rating).checkpoint(eager=True)
+    fits = _fit_int32(ratings, [user, item])
+    users = _id_index(ratings, user, "user_idx", fits[user])
+    items = _id_index(ratings, item, "item_idx", fits[item])
+    shell = FactorModel(None, users, items, user, item)
+    indexed = shell.to_index(shell.to_index(ratings, "user"), "item").select(
+        "user_idx", "item_idx", F.col(rating).cast("float").alias("rating")
     )
     als = ALS(
         rank=rank,
@@ -159,7 +198,8 @@ def als_fit(
         coldStartStrategy="nan",
         seed=seed,
     )
-    return FactorModel(als.fit(indexed), users, items, user, item)
+    shell.model = als.fit(indexed)
+    return shell
 
 
 def als_recommend(fm: FactorModel, k: int = 10, users: DataFrame | None = None) -> DataFrame:
@@ -169,16 +209,14 @@ def als_recommend(fm: FactorModel, k: int = 10, users: DataFrame | None = None)
     if users is None:
         recs = fm.model.recommendForAllUsers(k)
     else:
-        wanted = fm.users.join(users.select(fm.user_col).distinct(), fm.user_col, "left_semi")
-        recs = fm.model.recommendForUserSubset(wanted.select("user_idx"), k)
+        wanted = users.select(fm.user_col).where(F.col(fm.user_col).isNotNull()).distinct()
+        if fm.users is None:
+            wanted = wanted.where(F.col(fm.user_col).between(0, INT32_MAX))
+        recs = fm.model.recommendForUserSubset(fm.to_index(wanted, "user").select("user_idx"), k)
     flat = recs.select("user_idx", F.posexplode("recommendations").alias("_pos", "_rec")).select(
         "user_idx",
         (F.col("_pos") + 1).cast("int").alias("rank"),
         F.col("_rec.item_idx").alias("item_idx"),
         F.col("_rec.rating").cast("float").alias("score"),
     )
-    return (
-        flat.join(fm.users, "user_idx")
-        .join(fm.items, "item_idx")
-        .select(fm.user_col, "rank", fm.item_col, "score")
-    )
+    return fm.from_index(fm.from_index(flat, "user"), "item").select(fm.user_col, "rank", fm.item_col, "score")

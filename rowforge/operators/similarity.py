@@ -33,9 +33,13 @@ def co_rating_pairs(
 ) -> DataFrame:
     """``(item_1, item_2, x, y)`` for every user and every pair of items it rated, item_1 < item_2.
 
-    ``ratings`` must hold one row per (user, item).
+    ``ratings`` must hold one row per (user, item).  They are read three
+    times (per-user counts and both sides of the join), so they are
+    checkpointed once first.
     """
-    base = ratings.select(F.col(user).alias("_u"), F.col(item).alias("_i"), F.col(value).alias("_v"))
+    base = ratings.select(
+        F.col(user).alias("_u"), F.col(item).alias("_i"), F.col(value).alias("_v")
+    ).checkpoint(eager=True)
     per_user = base.groupBy("_u").agg(F.count(F.lit(1)).alias("_n"))
     sized = base.join(per_user, "_u").withColumn(
         "_buckets", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(chunk)).cast("int"))
