@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from rowforge.functions.text import strip_non_ascii
+from rowforge.functions.udf import apply_udf, broadcast_lookup, lookup_column
 from rowforge.operators.aggregates import approx_distinct_by_key, approx_median_by_key
 from rowforge.operators.dedup import latest_per_key
 from rowforge.operators.ranking import top_k
@@ -127,6 +128,23 @@ FROM t LEFT JOIN movies m ON m.movie_id = t.movie_id"""
 )
 
 
+def popular_movies_named_udf(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most-rated movies titled by a Python function reading a broadcast lookup.
+
+    Same result as :func:`popular_movies_named`.  Only the titles of the
+    ``k`` ranked movies are gathered and broadcast, so the shipped lookup is
+    bounded by ``k`` whatever the size of the movie table.
+    """
+    top = popular_movies_top10(spark, base_dir, k).checkpoint(eager=True)
+    wanted = _titles(spark, base_dir).join(F.broadcast(top.select("movie_id")), "movie_id", "left_semi")
+    titles = broadcast_lookup(wanted, "movie_id", "title", max_rows=k)
+    titled = apply_udf(top, lookup_column(titles), ["movie_id"], "string", "title")
+    return titled.select("rank", "movie_id", "title", "n_ratings")
+
+
+POPULAR_MOVIES_NAMED_UDF_SQL = POPULAR_MOVIES_NAMED_SQL
+
+
 def most_rated_movie(spark: SparkSession, base_dir: str) -> DataFrame:
     """The single movie with the most effective ratings (smallest id on ties) and its title."""
     top = popular_movies_named(spark, base_dir, 1)
