@@ -53,6 +53,16 @@ def with_global_position(
     name: str = "position",
     num_partitions: int | None = None,
 ) -> DataFrame:
+    """Number all rows 1..n in a total ``order``; see :func:`numbered_with_total`."""
+    return numbered_with_total(df, order, name, num_partitions)[0]
+
+
+def numbered_with_total(
+    df: DataFrame,
+    order: Sequence[Column | str],
+    name: str = "position",
+    num_partitions: int | None = None,
+) -> tuple[DataFrame, int]:
     """Number all rows 1..n in a total ``order`` without a single-task window.
 
     Rows are range-partitioned and sorted within partitions, then checkpointed
@@ -60,7 +70,9 @@ def with_global_position(
     is retried.  Each row's position is its index inside its partition plus
     the number of rows in all earlier partitions; only the per-partition
     counts (one number per partition) reach the driver.  ``order`` must be a
-    unique ordering for the numbering to be deterministic.
+    unique ordering for the numbering to be deterministic.  Returns the
+    numbered rows and their count, which those per-partition counts give
+    without another pass.
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -76,4 +88,5 @@ def with_global_position(
         offsets.append(running)
         running += counts.get(pid, 0)
     offset_col = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_pid") + 1)
-    return tagged.withColumn(name, offset_col + F.col("_local") + 1).drop("_pid", "_local")
+    numbered = tagged.withColumn(name, offset_col + F.col("_local") + 1).drop("_pid", "_local")
+    return numbered, running

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowforge.operators.ranking import top_k_per_group, with_global_position
+from rowforge.operators.ranking import numbered_with_total, top_k_per_group, with_global_position
 
 
 def keyed_split(
@@ -50,8 +50,7 @@ def kfold_split(df: DataFrame, order: Sequence[Column | str], k: int = 5, name:
 
     Positions come from a range-partitioned numbering, never a single-task window.
     """
-    numbered = with_global_position(df, order, "_p")
-    n = numbered.count()
+    numbered, n = numbered_with_total(df, order, "_p")
     if n == 0:
         return numbered.drop("_p").withColumn(name, F.lit(None).cast("int"))
     fold = _exact_floor_div((F.col("_p") - 1) * F.lit(k), F.lit(n)) + 1
