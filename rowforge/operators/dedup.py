@@ -24,5 +24,9 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], by: Sequence[str]) -> Dat
 
 
 def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
-    """Collapse rows that share ``key`` when they are known to be identical copies."""
-    return df.dropDuplicates([key])
+    """Collapse rows that share ``key`` when they are known to be identical copies.
+
+    Identical copies make this a plain ``distinct``: a hash aggregation on all
+    columns with no aggregate buffer, combined on the map side.
+    """
+    return df.distinct()

@@ -3,7 +3,8 @@
 Most jobs start from the *effective ratings*: non-null ratings reduced to one
 row per (user, movie), the latest by ``rated_at`` with ties going to the
 greater rating.  That reduction is a single partially-aggregated
-``max(struct(rated_at, rating))``, so repeated and re-rated rows cost no sort.
+maximum of ``rated_at`` and ``rating`` packed into one long, so repeated and
+re-rated rows collapse on the map side with hash aggregation and no sort.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from pyspark.sql.types import LongType, StructField, StructType
 from rowforge.functions.text import strip_non_ascii
 from rowforge.functions.udf import apply_udf, broadcast_lookup, lookup_column
 from rowforge.operators.aggregates import approx_distinct_by_key, approx_median_by_key
-from rowforge.operators.dedup import latest_per_key
 from rowforge.operators.ranking import top_k
 from rowforge.operators.relational import join_broadcast_lookup, lookup_by_key, sized_broadcast
 from rowforge.operators.splits import holdout_per_key, keyed_split, kfold_split
@@ -36,11 +36,29 @@ def movies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def effective_ratings_of(raw: DataFrame) -> DataFrame:
-    """Non-null ratings, one per (user_id, movie_id): latest ``rated_at``, ties to the greater rating."""
-    return latest_per_key(
-        raw.where(F.col("rating").isNotNull()).select(*RATING_COLUMNS),
-        ["user_id", "movie_id"],
-        by=["rated_at", "rating"],
+    """Non-null ratings, one per (user_id, movie_id): latest ``rated_at``, ties to the greater rating.
+
+    Ratings lie in 1..5, so ``rated_at * 8 + rating`` orders rows by time and
+    then by rating, and the pick is a plain ``max`` of one long, which Spark
+    combines with hash aggregation on the map side (a struct maximum would
+    need a sort).  A rating outside 0..7 stops the job instead of being
+    mis-packed.
+    """
+    rating = F.col("rating")
+    checked = F.when(rating.between(0, 7), rating).otherwise(
+        F.raise_error(F.concat(F.lit("rating outside 0..7: "), rating.cast("string")))
+    )
+    packed = F.col("rated_at") * 8 + checked
+    best = (
+        raw.where(rating.isNotNull())
+        .groupBy("user_id", "movie_id")
+        .agg(F.max(packed).alias("_p"))
+    )
+    return best.select(
+        "user_id",
+        "movie_id",
+        F.col("_p").bitwiseAND(F.lit(7)).cast("int").alias("rating"),
+        F.shiftright(F.col("_p"), 3).alias("rated_at"),
     )
 
 
