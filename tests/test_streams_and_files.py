@@ -4,8 +4,6 @@ restart; written files read back unchanged."""
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from rowforge.functions.logs import parse_access_log
 from rowforge.session import fresh_dir
 from rowforge.sources import files
