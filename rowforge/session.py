@@ -7,6 +7,7 @@ which must be on storage that every executor can reach.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +22,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The session's reliable checkpoint folder.
 
     Uses the folder already set on the SparkContext, else the
-    ``spark.checkpoint.dir`` setting.  Raises when neither is set, because a
-    machine-local fallback would not survive the loss of an executor.
+    ``spark.checkpoint.dir`` setting.  When neither is set, a session with a
+    ``local`` master (one machine, so a local folder is shared by all its
+    executor threads) gets a new temporary folder; on a cluster this raises,
+    because a machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -32,9 +35,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
+            )
+        configured = tempfile.mkdtemp(prefix="rowforge-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
