@@ -96,7 +96,9 @@ def sized_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataF
     """Mark ``dim`` for broadcast only after counting it under ``max_rows``.
 
     The count reads the table once with no columns; when it is too large the
-    table is returned unmarked and Spark plans a shuffled join instead.
+    table is returned unmarked and Spark plans a shuffled join instead.  Use
+    it on stored tables: on a derived table the count would compute it twice,
+    and adaptive execution's runtime size check is the better guard there.
     """
     return F.broadcast(dim) if dim.count() <= max_rows else dim
 

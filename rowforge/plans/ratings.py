@@ -19,7 +19,7 @@ from rowforge.functions.text import strip_non_ascii
 from rowforge.functions.udf import apply_udf, broadcast_lookup, lookup_column
 from rowforge.operators.aggregates import approx_distinct_by_key, approx_median_by_key
 from rowforge.operators.ranking import top_k
-from rowforge.operators.relational import join_broadcast_lookup, lookup_by_key, sized_broadcast
+from rowforge.operators.relational import join_broadcast_lookup, lookup_by_key
 from rowforge.operators.splits import holdout_per_key, keyed_split, kfold_split
 from rowforge.session import fresh_dir, read_table
 from rowforge.sources.files import write_table
@@ -285,7 +285,9 @@ def genre_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
         .agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
     )
     genres = read_table(spark, base_dir, "genres").select("genre_id", "genre_name")
-    out = genres.join(sized_broadcast(per_genre), "genre_id", "left")
+    # per_genre is derived: counting it first would recompute the ratings, so
+    # adaptive execution sizes it after its aggregation stage and picks the join.
+    out = genres.join(per_genre, "genre_id", "left")
     return out.select(
         "genre_id",
         "genre_name",
