@@ -106,6 +106,22 @@ RATINGS_HISTOGRAM_SQL = (
 )
 
 
+def raw_ratings_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each rating value occurs over every raw rating row.
+
+    Unlike :func:`ratings_histogram`, repeated and superseded rows all count,
+    and rows without a rating form one null row; this is the plain tally of
+    the rating log as delivered.
+    """
+    raw = raw_ratings(spark, base_dir)
+    return raw.groupBy("rating").agg(F.count(F.lit(1)).alias("n_rows")).orderBy(F.asc_nulls_first("rating"))
+
+
+RAW_RATINGS_HISTOGRAM_SQL = """
+SELECT rating, count(*) AS n_rows FROM movie_ratings GROUP BY rating ORDER BY rating NULLS FIRST
+"""
+
+
 def _movie_counts(e: DataFrame) -> DataFrame:
     return e.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"))
 
