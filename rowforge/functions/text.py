@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Runs of white space: Java's \s (space, \t, \n, \x0B, \f, \r), every Unicode
@@ -21,7 +21,19 @@ TOKEN_MODES = ("whitespace", "unicode", "ascii")
 
 
 def _drop_empty(arr: Column) -> Column:
-    return F.filter(arr, lambda t: t != F.lit(""))
+    # array_remove runs in generated code, unlike a filter with a lambda.
+    return F.array_remove(arr, "")
+
+
+def _pieces(c: Column, mode: str) -> Column:
+    """Non-empty pieces before any per-piece lower-casing."""
+    if mode == "whitespace":
+        return _drop_empty(F.split(c, WHITESPACE_RUN))
+    if mode == "unicode":
+        return _drop_empty(F.split(F.lower(c), NON_WORD_RUN))
+    if mode == "ascii":
+        return _drop_empty(F.split(c, ASCII_NON_WORD_RUN))
+    raise ValueError(f"mode must be one of {TOKEN_MODES}, got {mode!r}")
 
 
 def tokenize(col: Column | str, mode: str = "unicode") -> Column:
@@ -36,13 +48,32 @@ def tokenize(col: Column | str, mode: str = "unicode") -> Column:
     A null text gives null; an empty text gives an empty array.
     """
     c = F.col(col) if isinstance(col, str) else col
-    if mode == "whitespace":
-        return _drop_empty(F.split(c, WHITESPACE_RUN))
-    if mode == "unicode":
-        return _drop_empty(F.split(F.lower(c), NON_WORD_RUN))
-    if mode == "ascii":
-        return F.transform(_drop_empty(F.split(c, ASCII_NON_WORD_RUN)), F.lower)
-    raise ValueError(f"mode must be one of {TOKEN_MODES}, got {mode!r}")
+    pieces = _pieces(c, mode)
+    return F.transform(pieces, F.lower) if mode == "ascii" else pieces
+
+
+def explode_tokens(
+    df: DataFrame,
+    col: str,
+    mode: str = "unicode",
+    keep: tuple[str, ...] = (),
+    alias: str = "word",
+    position: str | None = None,
+) -> DataFrame:
+    """One row per token of ``col`` (as :func:`tokenize`), with the ``keep`` columns.
+
+    With ``position`` the token's 1-based place in its text is added.  In
+    ``ascii`` mode pieces are lower-cased after the explode, which keeps the
+    whole step in generated code.
+    """
+    pieces = _pieces(F.col(col), mode)
+    if position is None:
+        out = df.select(*keep, F.explode(pieces).alias(alias))
+    else:
+        out = df.select(*keep, F.posexplode(pieces).alias(position, alias)).withColumn(
+            position, (F.col(position) + 1).cast("int")
+        )
+    return out.withColumn(alias, F.lower(alias)) if mode == "ascii" else out
 
 
 def strip_non_ascii(col: Column | str) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowforge.functions.text import strip_non_ascii, tokenize
+from rowforge.functions.text import explode_tokens, strip_non_ascii
 from rowforge.operators.ranking import top_k, with_global_position
 from rowforge.session import read_table
 
@@ -21,7 +21,7 @@ def book_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def word_counts(lines: DataFrame, mode: str, col: str = "value") -> DataFrame:
     """``(word, count)`` over all lines for a tokenizing ``mode`` (see :func:`tokenize`)."""
-    words = lines.select(F.explode(tokenize(col, mode)).alias("word"))
+    words = explode_tokens(lines, col, mode)
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -95,9 +95,8 @@ FROM ({_count_sql(_UNICODE_TOKENS)}) c ORDER BY count DESC, word LIMIT 20"""
 def book_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per normalized word occurrence with its line and 1-based position."""
     lines = book_lines(spark, base_dir)
-    return lines.select(
-        "line_id", "book_id", "line_no", F.posexplode(tokenize("value", "unicode")).alias("pos", "word")
-    ).select("line_id", "book_id", "line_no", (F.col("pos") + 1).cast("int").alias("pos"), "word")
+    tokens = explode_tokens(lines, "value", "unicode", keep=("line_id", "book_id", "line_no"), position="pos")
+    return tokens.select("line_id", "book_id", "line_no", "pos", "word")
 
 
 BOOK_TOKENS_SQL = f"""SELECT line_id, book_id, line_no, CAST(generate_subscripts(t, 1) AS INTEGER) AS pos, unnest(t) AS word
