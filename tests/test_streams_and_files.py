@@ -80,3 +80,24 @@ def test_parse_delimited_never_fails(spark):
     assert [tuple(r) for r in out.collect()] == [
         (1, "Ann", 33, 5), (None, None, None, None), (None, None, None, None), (2, "Bo", None, None)
     ]
+
+
+def test_ingest_restart_writes_every_line_once(spark):
+    from rowforge.streaming.jobs import ingest_access_log
+
+    watched = fresh_dir(spark, "ingest-watched")
+    root = fresh_dir(spark, "ingest")
+    table, quarantine, ckpt = f"{root}/table", f"{root}/quarantine", f"{root}/ckpt"
+    all_lines = LINES * 4
+
+    def arrive(i, chunk):
+        spark.createDataFrame([(s,) for s in chunk], "value STRING").write.text(f"{watched}/b{i}")
+
+    arrive(0, all_lines[:7])
+    first = ingest_access_log(stream_text_source(spark, f"{watched}/b*", 1), table, quarantine, ckpt)
+    assert first.count() == sum(1 for s in all_lines[:7] if s.startswith("10.0.0"))
+    arrive(1, all_lines[7:])
+    second = ingest_access_log(stream_text_source(spark, f"{watched}/b*", 1), table, quarantine, ckpt)
+    assert second.count() == sum(1 for s in all_lines if s.startswith("10.0.0"))
+    bad = spark.read.text(quarantine).collect()
+    assert sorted(r.value for r in bad) == sorted(s for s in all_lines if not s.startswith("10.0.0"))
