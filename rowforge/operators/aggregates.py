@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowforge.operators.ranking import with_global_position
+
 
 def count_by_key(df: DataFrame, *keys: str, name: str = "count") -> DataFrame:
     """Rows per key combination."""
@@ -90,3 +92,14 @@ def approx_median_by_key(df: DataFrame, key: str, col: str, name: str, accuracy:
     return df.groupBy(key).agg(
         F.count(col).alias("n"), F.percentile_approx(col, 0.5, accuracy).alias(name)
     )
+
+
+def sorted_totals(df: DataFrame, key: str, col: str, dtype: str, name: str = "total", position: str = "position") -> DataFrame:
+    """Exact totals per key, smallest first (null totals last, then key), numbered from 1.
+
+    The numbering uses range partitions and per-partition offsets, never a
+    single-task window.
+    """
+    totals = sum_by_key(df, key, col, name, dtype)
+    numbered = with_global_position(totals, [F.asc_nulls_last(name), F.asc(key)], position)
+    return numbered.select(position, key, name)

@@ -90,3 +90,24 @@ def numbered_with_total(
     offset_col = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_pid") + 1)
     numbered = tagged.withColumn(name, offset_col + F.col("_local") + 1).drop("_pid", "_local")
     return numbered, running
+
+
+def top_k_by_count(df: DataFrame, key: str, k: int = 10, name: str = "count", rank: str = "rank") -> DataFrame:
+    """The ``k`` keys with the most rows, ties to the smaller key, ranked from 1.
+
+    Rows are counted with a map-side partial aggregate first, so only one
+    row per key reaches the top-k step.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
+    return top_k(counts, [F.desc(name), F.asc(key)], k, rank)
+
+
+def top_k_named(
+    df: DataFrame, dim: DataFrame, key: str, label: str, k: int = 10, name: str = "count"
+) -> DataFrame:
+    """:func:`top_k_by_count` with a label from a dimension keyed by ``key`` (null when absent).
+
+    The label is joined after the limit, so only ``k`` rows meet the dimension.
+    """
+    top = top_k_by_count(df, key, k, name)
+    return top.join(dim.select(key, label), key, "left").select("rank", key, label, name)

@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from rowforge.functions.text import strip_non_ascii
 from rowforge.functions.udf import apply_udf, broadcast_lookup, lookup_column
 from rowforge.operators.aggregates import approx_distinct_by_key, approx_median_by_key
-from rowforge.operators.ranking import top_k
+from rowforge.operators.ranking import top_k, top_k_by_count, top_k_named
 from rowforge.operators.relational import join_broadcast_lookup, lookup_by_key
 from rowforge.operators.splits import holdout_per_key, keyed_split, kfold_split
 from rowforge.session import fresh_dir, read_table
@@ -122,14 +122,9 @@ SELECT rating, count(*) AS n_rows FROM movie_ratings GROUP BY rating ORDER BY ra
 """
 
 
-def _movie_counts(e: DataFrame) -> DataFrame:
-    return e.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"))
-
-
 def popular_movies_top10(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` movies with the most effective ratings, ties to the smaller id."""
-    counts = _movie_counts(effective_ratings(spark, base_dir))
-    ranked = top_k(counts, [F.desc("n_ratings"), F.asc("movie_id")], k)
+    ranked = top_k_by_count(effective_ratings(spark, base_dir), "movie_id", k, "n_ratings")
     return ranked.select(F.col("rank").cast("int"), "movie_id", "n_ratings")
 
 
@@ -147,9 +142,8 @@ def popular_movies_named(spark: SparkSession, base_dir: str, k: int = 10) -> Dat
 
     Titles are attached after the limit, so only ``k`` rows meet the dimension.
     """
-    top = popular_movies_top10(spark, base_dir, k)
-    titled = top.join(_titles(spark, base_dir), "movie_id", "left")
-    return titled.select("rank", "movie_id", "title", "n_ratings")
+    named = top_k_named(effective_ratings(spark, base_dir), _titles(spark, base_dir), "movie_id", "title", k, "n_ratings")
+    return named.select(F.col("rank").cast("int"), "movie_id", "title", "n_ratings")
 
 
 POPULAR_MOVIES_NAMED_SQL = (

@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowforge.operators.ranking import top_k, with_global_position
+from rowforge.operators.aggregates import sorted_totals
+from rowforge.operators.ranking import top_k
 from rowforge.session import read_table
 
 MONEY = "decimal(18,2)"
@@ -40,9 +41,8 @@ TOTAL_SPENT_BY_CUSTOMER_SQL = "WITH " + TOTALS_SQL + "SELECT cust_id, total_spen
 
 def total_spent_sorted(spark: SparkSession, base_dir: str) -> DataFrame:
     """All customers by total, smallest first (null totals last), numbered from 1."""
-    totals = total_spent_by_customer(spark, base_dir)
-    numbered = with_global_position(totals, [F.asc_nulls_last("total_spent"), F.asc("cust_id")])
-    return numbered.select("position", "cust_id", "total_spent").orderBy("position")
+    lines = spend_lines(spark, base_dir)
+    return sorted_totals(lines, "cust_id", "amount_spent", MONEY, "total_spent").orderBy("position")
 
 
 TOTAL_SPENT_SORTED_SQL = "WITH " + TOTALS_SQL + """SELECT row_number() OVER (ORDER BY total_spent ASC NULLS LAST, cust_id) AS position,
