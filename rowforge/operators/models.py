@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowforge.operators.ranking import with_global_position
+from rowforge.session import reliable_checkpoint
 
 
 def assemble_features(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = (), output: str = "features") -> DataFrame:
@@ -135,7 +136,7 @@ def _id_index(df: DataFrame, col: str, name: str, fits: bool) -> DataFrame | Non
     """None when the ids already fit ALS's 32-bit range, else a dense index table."""
     if fits:
         return None
-    return dense_index(df, col, name).checkpoint(eager=True)
+    return reliable_checkpoint(dense_index(df, col, name))
 
 
 @dataclass
@@ -179,7 +180,7 @@ def als_fit(
     indexes (checkpointed), the model is fitted on the indexes, and the index
     tables are kept to map results back; ids that fit are used as they are.
     """
-    ratings = ratings.select(user, item, rating).checkpoint(eager=True)
+    ratings = reliable_checkpoint(ratings.select(user, item, rating))
     fits = _fit_int32(ratings, [user, item])
     users = _id_index(ratings, user, "user_idx", fits[user])
     items = _id_index(ratings, item, "item_idx", fits[item])

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from rowforge.session import reliable_checkpoint
 
 
 def _cols(order: Sequence[Column | str]) -> list[Column]:
@@ -77,7 +78,7 @@ def numbered_with_total(
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = _cols(order)
-    ranged = df.repartitionByRange(parts, *cols).sortWithinPartitions(*cols).checkpoint(eager=True)
+    ranged = reliable_checkpoint(df.repartitionByRange(parts, *cols).sortWithinPartitions(*cols))
     tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     )

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowforge.operators.aggregates import cosine_from_sums
+from rowforge.session import reliable_checkpoint
 
 # Ratings per bucket of one user in the pair self-join.
 PAIR_CHUNK = 256
@@ -37,9 +38,9 @@ def co_rating_pairs(
     times (per-user counts and both sides of the join), so they are
     checkpointed once first.
     """
-    base = ratings.select(
-        F.col(user).alias("_u"), F.col(item).alias("_i"), F.col(value).alias("_v")
-    ).checkpoint(eager=True)
+    base = reliable_checkpoint(
+        ratings.select(F.col(user).alias("_u"), F.col(item).alias("_i"), F.col(value).alias("_v"))
+    )
     per_user = base.groupBy("_u").agg(F.count(F.lit(1)).alias("_n"))
     sized = base.join(per_user, "_u").withColumn(
         "_buckets", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(chunk)).cast("int"))

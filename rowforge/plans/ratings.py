@@ -21,7 +21,7 @@ from rowforge.operators.aggregates import approx_distinct_by_key, approx_median_
 from rowforge.operators.ranking import top_k, top_k_by_count, top_k_named
 from rowforge.operators.relational import join_broadcast_lookup, lookup_by_key
 from rowforge.operators.splits import holdout_per_key, keyed_split, kfold_split
-from rowforge.session import fresh_dir, read_table
+from rowforge.session import fresh_dir, read_table, reliable_checkpoint
 from rowforge.sources.files import write_table
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
@@ -163,7 +163,7 @@ def popular_movies_named_udf(spark: SparkSession, base_dir: str, k: int = 10) ->
     ``k`` ranked movies are gathered and broadcast, so the shipped lookup is
     bounded by ``k`` whatever the size of the movie table.
     """
-    top = popular_movies_top10(spark, base_dir, k).checkpoint(eager=True)
+    top = reliable_checkpoint(popular_movies_top10(spark, base_dir, k))
     wanted = _titles(spark, base_dir).join(F.broadcast(top.select("movie_id")), "movie_id", "left_semi")
     titles = broadcast_lookup(wanted, "movie_id", "title", max_rows=k)
     titled = apply_udf(top, lookup_column(titles), ["movie_id"], "string", "title")

@@ -47,3 +47,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the checkpoint folder and cut its lineage.
+
+    Used where a plan is read several times or must not be recomputed
+    differently after a task is retried; the folder is resolved first, so
+    the call works on any session :func:`checkpoint_root` accepts.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
