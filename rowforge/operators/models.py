@@ -173,12 +173,16 @@ def als_fit(
     max_iter: int = 5,
     reg: float = 0.01,
     seed: int = 42,
+    num_blocks: int | None = None,
 ) -> FactorModel:
     """Explicit-feedback ALS on ratings whose ids may exceed 32 bits.
 
     Ids that do not all fit in 0..2^31-1 are first mapped to dense 32-bit
     indexes (checkpointed), the model is fitted on the indexes, and the index
     tables are kept to map results back; ids that fit are used as they are.
+    Users and items are split into ``num_blocks`` blocks each (default: the
+    cluster's default parallelism), so every iteration spreads over the
+    whole cluster instead of MLlib's fixed ten blocks.
     """
     ratings = reliable_checkpoint(ratings.select(user, item, rating))
     fits = _fit_int32(ratings, [user, item])
@@ -188,7 +192,10 @@ def als_fit(
     indexed = shell.to_index(shell.to_index(ratings, "user"), "item").select(
         "user_idx", "item_idx", F.col(rating).cast("float").alias("rating")
     )
+    blocks = num_blocks or max(1, ratings.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         rank=rank,
         maxIter=max_iter,
         regParam=reg,
