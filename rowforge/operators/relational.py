@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Largest dimension, in rows, that a lookup join ships to every executor.
-# Beyond it the lookup falls back to a shuffled join.
-MAX_BROADCAST_ROWS = 2_000_000
+# Beyond it the lookup falls back to a shuffled join.  A million id-and-title
+# rows is some tens of megabytes, copied once to every executor.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def project(df: DataFrame, cols: Sequence[str], renames: Mapping[str, str] | None = None) -> DataFrame:
