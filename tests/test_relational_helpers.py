@@ -83,3 +83,17 @@ def test_udf_with_bounded_broadcast(spark):
         raise AssertionError("an oversized lookup must be refused")
     except ValueError:
         pass
+
+
+def test_command_line_lists_and_runs_a_job(spark, tmp_path):
+    import os
+
+    from rowforge.__main__ import main
+    from rowforge.catalog import jobs
+    from tests.conftest import data_root
+
+    catalog = jobs()
+    assert {"top_words", "bfs_distances", "status_counts_stream", "similar_movies_top10"} <= set(catalog)
+    out = str(tmp_path / "result")
+    assert main(["people_under_21", os.path.join(data_root(), "sf0.001"), out]) == 0
+    assert spark.read.parquet(out).count() > 0
