@@ -101,3 +101,27 @@ def test_ingest_restart_writes_every_line_once(spark):
     assert second.count() == sum(1 for s in all_lines if s.startswith("10.0.0"))
     bad = spark.read.text(quarantine).collect()
     assert sorted(r.value for r in bad) == sorted(s for s in all_lines if not s.startswith("10.0.0"))
+
+
+def test_snapshot_table_after_restart_equals_batch(spark):
+    from rowforge.functions.text import explode_tokens
+    from rowforge.streaming.core import latest_snapshot, run_snapshot_table, stream_running_counts
+
+    watched = fresh_dir(spark, "words-watched")
+    table = fresh_dir(spark, "words-table")
+    ckpt = fresh_dir(spark, "words-ckpt")
+    texts = ["The cat", "the CAT sat", "", "Dör dör", "sat. sat!"]
+
+    def arrive(i, chunk):
+        spark.createDataFrame([(s,) for s in chunk], "value STRING").write.text(f"{watched}/b{i}")
+
+    def run():
+        stream = stream_text_source(spark, f"{watched}/b*", 1)
+        counts = stream_running_counts(explode_tokens(stream, "value", "unicode"), "word", "count")
+        run_snapshot_table(counts, table, ckpt, unique_name("words"))
+        return {r.word: r["count"] for r in latest_snapshot(spark, table, counts.schema).collect()}
+
+    arrive(0, texts[:2])
+    assert run() == {"the": 2, "cat": 2, "sat": 1}
+    arrive(1, texts[2:])
+    assert run() == {"the": 2, "cat": 2, "sat": 3, "dör": 2}
