@@ -3,7 +3,7 @@
     python -m rowforge JOB TABLES_DIR OUTPUT_DIR
     spark-submit --py-files rowforge.zip -m rowforge JOB TABLES_DIR OUTPUT_DIR
 
-``python -m rowforge --list`` prints the job names.  The session comes from
+``python -m rowforge --list`` prints each job's name and what it computes.  The session comes from
 the environment (``spark-submit`` settings or Spark defaults); set
 ``spark.checkpoint.dir`` to a folder the whole cluster can reach.
 """
@@ -27,7 +27,8 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     catalog = jobs()
     if args.list:
-        print("\n".join(catalog))
+        for name, job in catalog.items():
+            print(f"{name}: {job.__doc__.strip().splitlines()[0]}")
         return 0
     if not (args.job and args.tables_dir and args.output_dir):
         parser.error("JOB, TABLES_DIR and OUTPUT_DIR are required")

@@ -129,13 +129,22 @@ def movie_similarities_export(
 MOVIE_SIMILARITIES_EXPORT_SQL = _neighbours_sql(1, 0.97, 1000, 10)
 
 
-def similar_movies_for_all(spark: SparkSession, base_dir: str, min_pairs: int = 50, k: int = 10) -> DataFrame:
+def similar_movies_for_all(
+    spark: SparkSession,
+    base_dir: str,
+    min_pairs: int = 50,
+    k: int = 10,
+    pairs: DataFrame | None = None,
+) -> DataFrame:
     """Top ``k`` neighbours of every movie (support above ``min_pairs``), as a Parquet serving table.
 
     Pairs are mirrored so each movie sees all its neighbours, filtered by
-    support, and cut to ``k`` per movie with a map-side group limit.
+    support, and cut to ``k`` per movie with a map-side group limit.  Pass
+    the table written by :func:`movie_similarities_all_pairs` as ``pairs`` to
+    reuse it instead of computing the pairs again.
     """
-    pairs = pair_table(effective_ratings(spark, base_dir))
+    if pairs is None:
+        pairs = pair_table(effective_ratings(spark, base_dir))
     both = symmetric_pairs(pairs, "movie_1", "movie_2").where(F.col("n_pairs") > min_pairs)
     ranked = top_k_per_group(
         both, ["item"], [F.desc(F.round("score", 6)), F.desc("n_pairs"), F.desc("neighbour")], k

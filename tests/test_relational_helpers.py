@@ -97,3 +97,16 @@ def test_command_line_lists_and_runs_a_job(spark, tmp_path):
     out = str(tmp_path / "result")
     assert main(["people_under_21", os.path.join(data_root(), "sf0.001"), out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_serving_table_from_a_written_pair_table(spark):
+    import os
+
+    from rowforge.plans import similarity
+    from tests.conftest import data_root
+
+    base = os.path.join(data_root(), "sf0.001")
+    pairs = similarity.movie_similarities_all_pairs(spark, base)
+    reused = similarity.similar_movies_for_all(spark, base, min_pairs=1, pairs=pairs)
+    fresh = similarity.similar_movies_for_all(spark, base, min_pairs=1)
+    assert sorted(map(tuple, reused.collect())) == sorted(map(tuple, fresh.collect()))
