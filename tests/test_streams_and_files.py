@@ -125,3 +125,14 @@ def test_snapshot_table_after_restart_equals_batch(spark):
     assert run() == {"the": 2, "cat": 2, "sat": 1}
     arrive(1, texts[2:])
     assert run() == {"the": 2, "cat": 2, "sat": 3, "dör": 2}
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark):
+    from rowforge.streaming.core import run_snapshot, stream_parquet_table
+
+    root = fresh_dir(spark, "tables")
+    rows = [(s,) for s in LINES * 3]
+    spark.createDataFrame(rows, "value STRING").repartition(3).write.parquet(f"{root}/access_log.parquet")
+    name = unique_name("folder_table")
+    run_snapshot(stream_parquet_table(spark, root, "access_log"), name, fresh_dir(spark, "ck"), mode="append")
+    assert sorted(r.value for r in spark.table(name).collect()) == sorted(s for (s,) in rows)
