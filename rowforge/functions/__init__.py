@@ -8,14 +8,20 @@ from rowforge.functions.measures import (
     tenths_c_to_f,
 )
 from rowforge.functions.text import (
+    explode_tokens,
     head_and_count,
     regex_field,
     strip_non_ascii,
     tokenize,
 )
+from rowforge.functions.udf import apply_udf, broadcast_lookup, lookup_column
 
 __all__ = [
     "ACCESS_LOG_FIELDS",
+    "apply_udf",
+    "broadcast_lookup",
+    "explode_tokens",
+    "lookup_column",
     "format_measure",
     "head_and_count",
     "parse_access_log",
