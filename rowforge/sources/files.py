@@ -91,7 +91,8 @@ def sink_delimited_text(df: DataFrame, path: str, sep: str = ",") -> None:
     """Write rows as delimited text part files, one line per row.
 
     Values are rendered with Spark's own casts to text, which read back to
-    the same values; line order is not preserved.
+    the same values; line order is not preserved.  Values are not quoted, so
+    they must not contain ``sep``.  An existing ``path`` is never replaced.
     """
     line = F.concat_ws(sep, *[F.col(c).cast("string") for c in df.columns])
     df.select(line.alias("value")).write.mode("errorifexists").text(path)
@@ -102,7 +103,8 @@ def write_table(df: DataFrame, path: str, sort_within: Sequence[str] = ()) -> Da
 
     Sorting within partitions by ``sort_within`` tightens the per-row-group
     min/max statistics, so later point lookups on those columns skip most of
-    the file.  Reading back cuts the lineage at the written table.
+    the file.  Reading back cuts the lineage at the written table.  An
+    existing ``path`` is never replaced.
     """
     out = df.sortWithinPartitions(*sort_within) if sort_within else df
     out.write.mode("errorifexists").parquet(path)

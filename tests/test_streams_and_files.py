@@ -136,3 +136,16 @@ def test_stream_reads_a_table_stored_as_a_folder(spark):
     name = unique_name("folder_table")
     run_snapshot(stream_parquet_table(spark, root, "access_log"), name, fresh_dir(spark, "ck"), mode="append")
     assert sorted(r.value for r in spark.table(name).collect()) == sorted(s for (s,) in rows)
+
+
+def test_writers_never_replace_an_existing_path(spark):
+    import pytest
+
+    df = spark.createDataFrame([(1, 2)], "a INT, b INT")
+    path = fresh_dir(spark, "keep")
+    files.write_table(df, path)
+    with pytest.raises(Exception):
+        files.write_table(df, path)
+    with pytest.raises(Exception):
+        files.sink_delimited_text(df, path)
+    assert spark.read.parquet(path).count() == 1
