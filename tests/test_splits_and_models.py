@@ -89,3 +89,19 @@ def test_als_recommends_k_ranked_items_for_known_users(spark):
     assert len({r.movie_id for r in recs}) == 10
     scores = [r.score for r in recs]
     assert all(math.isfinite(s) for s in scores) and scores == sorted(scores, reverse=True)
+
+
+def test_als_recovers_a_planted_low_rank_matrix(spark):
+    rng = random.Random(3)
+    users = [(rng.uniform(0.5, 1.5), rng.uniform(0.5, 1.5)) for _ in range(40)]
+    items = [(rng.uniform(0.5, 1.5), rng.uniform(0.5, 1.5)) for _ in range(30)]
+    rows = [(u, i, float(a * c + b * d) * 1.5) for u, (a, b) in enumerate(users) for i, (c, d) in enumerate(items)]
+    rng.shuffle(rows)
+    cut = len(rows) // 10
+    held, train = rows[:cut], rows[cut:]
+    schema = "user_id LONG, movie_id LONG, rating DOUBLE"
+    fm = als_fit(spark.createDataFrame(train, schema), rank=2, max_iter=15, reg=0.001)
+    test = spark.createDataFrame(held, schema)
+    pred = fm.model.transform(fm.to_index(fm.to_index(test, "user"), "item")).collect()
+    rmse = math.sqrt(sum((r.prediction - r.rating) ** 2 for r in pred) / len(pred))
+    assert len(pred) == cut and rmse < 0.1, rmse
