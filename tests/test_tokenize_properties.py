@@ -1,0 +1,33 @@
+"""Tokenizing generated text agrees with a plain-Python reference split."""
+
+import re
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+from rowforge.functions.text import tokenize
+
+ALPHABET = (
+    "abcXYZ019_ '-.,!?\t"
+    + "éÉüÜçñßÆø"
+    + "абвгдЖЗИ"
+    + "  "
+)
+TEXTS = st.lists(st.text(alphabet=ALPHABET, max_size=30), min_size=1, max_size=40)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(TEXTS)
+def test_tokenize_matches_python(spark, texts):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i INT, value STRING")
+    rows = df.select(
+        "i",
+        tokenize("value", "whitespace").alias("w"),
+        tokenize("value", "unicode").alias("u"),
+        tokenize("value", "ascii").alias("a"),
+    ).collect()
+    for r in rows:
+        text = texts[r.i]
+        assert r.w == text.split()
+        assert r.u == [t for t in re.split(r"[^\w]+", text.lower()) if t]
+        assert r.a == [t.lower() for t in re.split(r"[^A-Za-z0-9_]+", text) if t]
