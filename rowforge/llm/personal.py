@@ -110,17 +110,19 @@ def _contexts(found: DataFrame) -> DataFrame:
 def revealing_terms(found: DataFrame) -> DataFrame:
     """Terms that reveal an identifier: (term, disclosure).
 
-    ``found`` has ``text`` and ``spans``.  The disclosure of a term is the
-    largest share of its documents, over the whole corpus, in whose place an
-    identifier's distinct contexts stand.  Copies of a passage are one context,
-    so a copied page alone reveals nothing.
+    ``found`` has ``text``, ``row_id`` and ``spans``.  The disclosure of a term
+    is the number of different contexts in which it stands beside one
+    identifier, divided by the number of documents that use the term (or of its
+    contexts beside any identifier, if larger).  Copies of a passage are one
+    context, so a copied page alone reveals nothing.
     """
-    beside = _contexts(found).groupBy("identifier", "term").agg(F.count("*").alias("n_beside"))
-    suspects = stored(
-        beside.where(F.col("n_beside") >= MIN_CONTEXTS).groupBy("term").agg(F.max("n_beside").alias("n_beside")), "suspect-terms"
-    )
+    beside = _contexts(found).groupBy("identifier", "term").agg(F.count("*").alias("n"))
+    suspects = beside.groupBy("term").agg(F.max("n").alias("n_beside"), F.sum("n").alias("n_contexts"))
+    # A term that stands beside many identifiers reveals none, however often it is used elsewhere.
+    revealing = (F.col("n_beside") >= MIN_CONTEXTS) & (F.col("n_beside") >= MAX_DISCLOSURE * F.col("n_contexts"))
+    suspects = stored(suspects.where(revealing), "suspect-terms")
     used = _terms_of(found).join(suspects.select("term"), "term").groupBy("term").agg(F.count("*").alias("n_documents"))
-    share = F.least(F.col("n_beside") / F.col("n_documents"), F.lit(1.0))
+    share = F.col("n_beside") / F.greatest("n_documents", "n_contexts")
     return suspects.join(used, "term").select("term", share.alias("disclosure")).where(F.col("disclosure") >= MAX_DISCLOSURE)
 
 
