@@ -118,50 +118,25 @@ def dense_index(df: DataFrame, col: str, name: str = "idx") -> DataFrame:
     return numbered.select(col, (F.col("_p") - 1).cast("int").alias(name))
 
 
-INT32_MAX = 2**31 - 1
-
-
-def _fit_int32(df: DataFrame, cols: Sequence[str]) -> dict[str, bool]:
-    """For each column, whether all its values lie in 0..2^31-1 (one aggregate for all)."""
-    aggs = []
-    for c in cols:
-        aggs += [F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}")]
-    row = df.agg(*aggs).collect()[0]
-    return {
-        c: row[f"lo_{c}"] is None or (row[f"lo_{c}"] >= 0 and row[f"hi_{c}"] <= INT32_MAX) for c in cols
-    }
-
-
-def _id_index(df: DataFrame, col: str, name: str, fits: bool) -> DataFrame | None:
-    """None when the ids already fit ALS's 32-bit range, else a dense index table."""
-    if fits:
-        return None
-    return reliable_checkpoint(dense_index(df, col, name))
+#: Blocks that users and items are split into each.  Initial factors are drawn by
+#: block and every task holds a grid of blocks x blocks, so the number is fixed
+#: instead of following the cluster; raise it for more than some 10^9 ratings.
+ALS_BLOCKS = 32
 
 
 @dataclass
 class FactorModel:
     model: ALSModel | None
-    users: DataFrame | None  # (user, user_idx), or None when ids are used as they are
-    items: DataFrame | None  # (item, item_idx), or None when ids are used as they are
+    users: DataFrame  # (user, user_idx)
+    items: DataFrame  # (item, item_idx)
     user_col: str
     item_col: str
 
     def to_index(self, df: DataFrame, which: str) -> DataFrame:
-        col, table, idx = (
-            (self.user_col, self.users, "user_idx") if which == "user" else (self.item_col, self.items, "item_idx")
-        )
-        if table is None:
-            return df.withColumn(idx, F.col(col).cast("int"))
-        return df.join(table, col)
+        return df.join(*((self.users, self.user_col) if which == "user" else (self.items, self.item_col)))
 
     def from_index(self, df: DataFrame, which: str) -> DataFrame:
-        col, table, idx = (
-            (self.user_col, self.users, "user_idx") if which == "user" else (self.item_col, self.items, "item_idx")
-        )
-        if table is None:
-            return df.withColumn(col, F.col(idx).cast("long"))
-        return df.join(table, idx)
+        return df.join(*((self.users, "user_idx") if which == "user" else (self.items, "item_idx")))
 
 
 def als_fit(
@@ -173,29 +148,25 @@ def als_fit(
     max_iter: int = 5,
     reg: float = 0.01,
     seed: int = 42,
-    num_blocks: int | None = None,
+    num_blocks: int = ALS_BLOCKS,
 ) -> FactorModel:
     """Explicit-feedback ALS on ratings whose ids may exceed 32 bits.
 
-    Ids that do not all fit in 0..2^31-1 are first mapped to dense 32-bit
-    indexes (checkpointed), the model is fitted on the indexes, and the index
-    tables are kept to map results back; ids that fit are used as they are.
-    Users and items are split into ``num_blocks`` blocks each (default: the
-    cluster's default parallelism), so every iteration spreads over the
-    whole cluster instead of MLlib's fixed ten blocks.
+    Ids are mapped to dense 32-bit indexes in id order (checkpointed), the
+    model is fitted on the indexes, and the index tables are kept to map
+    results back.  Mapping and block count depend on neither the size of the
+    cluster nor the range of the ids, so equal ratings give equal models.
     """
     ratings = reliable_checkpoint(ratings.select(user, item, rating))
-    fits = _fit_int32(ratings, [user, item])
-    users = _id_index(ratings, user, "user_idx", fits[user])
-    items = _id_index(ratings, item, "item_idx", fits[item])
+    users = reliable_checkpoint(dense_index(ratings, user, "user_idx"))
+    items = reliable_checkpoint(dense_index(ratings, item, "item_idx"))
     shell = FactorModel(None, users, items, user, item)
     indexed = shell.to_index(shell.to_index(ratings, "user"), "item").select(
         "user_idx", "item_idx", F.col(rating).cast("float").alias("rating")
     )
-    blocks = num_blocks or max(1, ratings.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
+        numUserBlocks=num_blocks,
+        numItemBlocks=num_blocks,
         rank=rank,
         maxIter=max_iter,
         regParam=reg,
@@ -218,8 +189,6 @@ def als_recommend(fm: FactorModel, k: int = 10, users: DataFrame | None = None)
         recs = fm.model.recommendForAllUsers(k)
     else:
         wanted = users.select(fm.user_col).where(F.col(fm.user_col).isNotNull()).distinct()
-        if fm.users is None:
-            wanted = wanted.where(F.col(fm.user_col).between(0, INT32_MAX))
         recs = fm.model.recommendForUserSubset(fm.to_index(wanted, "user").select("user_idx"), k)
     flat = recs.select("user_idx", F.posexplode("recommendations").alias("_pos", "_rec")).select(
         "user_idx",

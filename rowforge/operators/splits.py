@@ -28,15 +28,14 @@ def keyed_split(
     return df.withColumn(name, F.when(train, F.lit("train")).otherwise(F.lit("test")))
 
 
-def random_halves(df: DataFrame, weight: float = 0.5, seed: int = 42, name: str = "_u") -> tuple[DataFrame, DataFrame]:
-    """Random split by ``weight`` from one seeded uniform column.
+def keyed_halves(df: DataFrame, key: Sequence[str], seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Training and test rows of :func:`keyed_split` at an even cut.
 
-    Both halves filter the same column, so they are disjoint and together
-    hold every row.  The draw is seeded per input partition, so it repeats
-    exactly when a task is retried over the same input.
+    The label follows from the key alone, so the halves stay disjoint and
+    complete however often, and however partitioned, the table is read.
     """
-    drawn = df.withColumn(name, F.rand(seed))
-    return drawn.where(F.col(name) < weight).drop(name), drawn.where(F.col(name) >= weight).drop(name)
+    split = keyed_split(df, key, seed, "_split")
+    return tuple(split.where(F.col("_split") == label).drop("_split") for label in ("train", "test"))
 
 
 def _exact_floor_div(num: Column, den: Column) -> Column:

@@ -18,7 +18,7 @@ from rowforge.operators.models import (
     predict_with_labels,
     tree_regression,
 )
-from rowforge.operators.splits import random_halves
+from rowforge.operators.splits import keyed_halves
 from rowforge.plans.ratings import effective_ratings, movies
 from rowforge.session import fresh_dir, read_table
 from rowforge.sources.files import write_table
@@ -37,10 +37,10 @@ def linear_regression_predictions(
 ) -> DataFrame:
     """Fit the elastic-net line on a random half and predict the other half beside its labels.
 
-    The two halves come from one seeded draw, so the training half is
+    The halves follow from a hash of ``point_id``, so the training half is
     exactly the points that are not returned.
     """
-    train, test = random_halves(regression_points(spark, base_dir), 0.5, seed)
+    train, test = keyed_halves(regression_points(spark, base_dir), ["point_id"], seed)
     line = elastic_net_line(train, "feature", "label", reg, l1_ratio)
     prediction = F.lit(line.intercept) + F.lit(line.slope) * F.col("feature")
     return test.select("point_id", "label", prediction.cast("double").alias("prediction"))
@@ -98,7 +98,7 @@ def house_price_tree_predictions(spark: SparkSession, base_dir: str, seed: int =
         "sale_no", *PROPERTY_FEATURES, F.col(PROPERTY_LABEL).alias("label")
     )
     packed = assemble_features(sales, PROPERTY_FEATURES, keep=("sale_no", "label"))
-    train, test = random_halves(packed, 0.5, seed)
+    train, test = keyed_halves(packed, ["sale_no"], seed)
     model = tree_regression(train, "features", "label", seed=seed)
     return predict_with_labels(model, test, keep=("sale_no",))
 

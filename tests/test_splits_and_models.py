@@ -13,7 +13,7 @@ from rowforge.operators.models import (
     linear_regression,
     tree_regression,
 )
-from rowforge.operators.splits import holdout_per_key, keyed_split, kfold_split, random_halves
+from rowforge.operators.splits import holdout_per_key, keyed_split, kfold_split, keyed_halves
 
 
 def test_kfold_blocks_are_contiguous_and_balanced(spark):
@@ -49,12 +49,18 @@ def test_keyed_split_is_stable_under_repartitioning(spark):
     assert one == two and {s for _, s in one} == {"train", "test"}
 
 
-def test_random_halves_are_disjoint_and_complete(spark):
-    df = spark.range(1000)
-    train, test = random_halves(df, 0.5, 42)
-    a = {r.id for r in train.collect()}
-    b = {r.id for r in test.collect()}
-    assert not a & b and len(a | b) == 1000 and 400 <= len(a) <= 600
+def test_keyed_halves_stay_disjoint_when_files_are_split_differently(spark, tmp_path):
+    path = str(tmp_path / "points")
+    spark.range(4000).repartition(32).write.parquet(path)
+    key = "spark.sql.files.minPartitionNum"
+    try:
+        spark.conf.set(key, "2")
+        train = {r.id for r in keyed_halves(spark.read.parquet(path), ["id"])[0].collect()}
+        spark.conf.set(key, "64")
+        test = {r.id for r in keyed_halves(spark.read.parquet(path), ["id"])[1].collect()}
+    finally:
+        spark.conf.unset(key)
+    assert not train & test and len(train | test) == 4000 and 1800 <= len(train) <= 2200
 
 
 def test_closed_form_line_matches_mllib(spark):
