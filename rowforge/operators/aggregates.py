@@ -78,13 +78,15 @@ def cosine_from_sums(sxy: str, sxx: str, syy: str) -> Column:
     return F.least(score, F.lit(1.0))
 
 
-def approx_distinct_by_key(df: DataFrame, key: str, col: str, name: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``col`` values per key (relative std. error ``rsd``).
+def approx_distinct_by_key(df: DataFrame, key: str, col: str, name: str, log_buckets: int = 14) -> DataFrame:
+    """Estimate of distinct ``col`` values per key from a HyperLogLog sketch.
 
-    Sketches are merged on the map side, so a key holding a third of all rows
-    costs one small sketch per partition, not a shuffle of its values.
+    Sketches hold few values exactly and grow only with the values they see,
+    so millions of small keys stay small; they merge on the map side, so a key
+    holding a third of all rows costs one sketch per partition.
     """
-    return df.groupBy(key).agg(F.approx_count_distinct(col, rsd).alias(name))
+    sketches = df.groupBy(key).agg(F.hll_sketch_agg(F.col(col).cast("string"), log_buckets).alias("_sketch"))
+    return sketches.select(key, F.coalesce(F.hll_sketch_estimate("_sketch"), F.lit(0)).cast("long").alias(name))
 
 
 def approx_median_by_key(df: DataFrame, key: str, col: str, name: str, accuracy: int = 10_000) -> DataFrame:

@@ -364,7 +364,7 @@ FROM e GROUP BY 1"""
 def distinct_raters_per_movie_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sketch estimate of distinct users per movie over all raw rows (1% standard error)."""
     raw = raw_ratings(spark, base_dir)
-    return approx_distinct_by_key(raw, "movie_id", "user_id", "approx_users", rsd=0.01)
+    return approx_distinct_by_key(raw, "movie_id", "user_id", "approx_users")
 
 
 def movie_rating_median_approx(spark: SparkSession, base_dir: str) -> DataFrame:
