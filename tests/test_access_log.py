@@ -2,7 +2,8 @@
 
 from datetime import datetime, timezone
 
-from rowforge.functions.logs import parse_access_log
+from rowforge.functions.logs import ACCESS_LOG_FIELDS, parse_access_log
+from rowforge.plans.logs import write_parsed_log
 
 # Made-up log lines for the test.
 LINES = [
@@ -44,3 +45,12 @@ def test_separator_inside_a_field_falls_back(spark):
     df = spark.createDataFrame([(line,)], "value STRING")
     r = parse_access_log(df, "value").collect()[0]
     assert r.parsed and r.agent == "bad\u0000agent" and r.referrer == "r" and r.content_size == 1
+
+
+def test_parsed_table_and_quarantine_may_each_be_empty(spark, tmp_path):
+    good = '10.0.0.1 - - [02/Mar/2026:01:00:02 +0000] "GET /a HTTP/1.1" 200 1'
+    for name, lines, n_good in (("bad", ["junk", ""], 0), ("good", [good], 1), ("both", [good, "junk"], 1)):
+        table = write_parsed_log(spark.createDataFrame([(s,) for s in lines], "value STRING"), str(tmp_path / name))
+        assert table.columns == list(ACCESS_LOG_FIELDS) and table.count() == n_good
+        assert spark.read.parquet(str(tmp_path / name / "parsed")).columns == list(ACCESS_LOG_FIELDS)
+        assert spark.read.schema("value STRING").parquet(str(tmp_path / name / "quarantine")).count() == len(lines) - n_good
