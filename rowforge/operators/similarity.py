@@ -5,12 +5,12 @@ both, with x and y their ratings of a and b (not centred), and ``n_pairs`` is
 the number of such users.  Every user counts, however many items they rated.
 
 A user with n ratings contributes n(n-1)/2 pairs.  To keep one prolific user
-from landing in a single task, each user's ratings are split into
-``ceil(n / chunk)`` buckets by a hash of the item: the left side of the
-self-join keeps each rating in its own bucket and the right side is copied
-into every bucket of its user, so each pair is produced exactly once while a
-hot user's pairs spread over many tasks.  Ordinary users have one bucket and
-are not copied.
+from landing in a single task, each user's ratings are dealt over
+``ceil(n / chunk)`` blocks by a hash of the item, on both sides of the
+self-join, and every pair of blocks is a task's work of its own: a rating is
+copied once for each block of its user.  Ordinary users have one block and
+are not copied.  The counts that decide this are taken and joined per user
+and salt, so no shuffle gathers all ratings of one user.
 """
 
 from __future__ import annotations
@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from rowforge.operators.aggregates import cosine_from_sums
 from rowforge.session import reliable_checkpoint
 
-# Ratings per bucket of one user in the pair self-join.
-PAIR_CHUNK = 256
+# Ratings per block of one user on either side of the pair self-join.
+PAIR_CHUNK = 1024
+# Parts into which a user's ratings are dealt while they are counted.
+USER_SALTS = 64
 
 
 def co_rating_pairs(
@@ -41,24 +43,18 @@ def co_rating_pairs(
     base = reliable_checkpoint(
         ratings.select(F.col(user).alias("_u"), F.col(item).alias("_i"), F.col(value).alias("_v"))
     )
-    per_user = base.groupBy("_u").agg(F.count(F.lit(1)).alias("_n"))
-    sized = base.join(per_user, "_u").withColumn(
-        "_buckets", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(chunk)).cast("int"))
-    )
-    left = sized.select(
-        "_u",
-        F.pmod(F.xxhash64("_i"), F.col("_buckets")).cast("int").alias("_b"),
-        F.col("_i").alias("item_1"),
-        F.col("_v").alias("x"),
-    )
-    right = sized.select(
-        "_u",
-        F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)).alias("_b"),
-        F.col("_i").alias("item_2"),
-        F.col("_v").alias("y"),
+    salted = base.withColumn("_s", F.pmod(F.xxhash64("_i"), F.lit(USER_SALTS)))
+    parts = salted.groupBy("_u", "_s").agg(F.count(F.lit(1)).alias("_n"))
+    totals = parts.groupBy("_u").agg(F.sum("_n").alias("_n"))
+    blocks = parts.select("_u", "_s").join(totals, "_u").withColumn(
+        "_blocks", F.ceil(F.col("_n") / F.lit(chunk)).cast("int")
     )
+    sized = salted.join(blocks, ["_u", "_s"]).withColumn("_own", F.pmod(F.xxhash64("_i", F.lit(1)), F.col("_blocks")).cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+    left = sized.select("_u", F.col("_own").alias("_row"), every.alias("_column"), F.col("_i").alias("item_1"), F.col("_v").alias("x"))
+    right = sized.select("_u", every.alias("_row"), F.col("_own").alias("_column"), F.col("_i").alias("item_2"), F.col("_v").alias("y"))
     return (
-        left.join(right, ["_u", "_b"])
+        left.join(right, ["_u", "_row", "_column"])
         .where(F.col("item_1") < F.col("item_2"))
         .select("item_1", "item_2", "x", "y")
     )

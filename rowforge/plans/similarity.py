@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rowforge.operators.ranking import top_k, top_k_per_group
 from rowforge.operators.similarity import item_similarity, neighbours_of, symmetric_pairs
-from rowforge.plans.ratings import EFFECTIVE_RATINGS_CTE, effective_ratings, movies
+from rowforge.plans.ratings import EFFECTIVE_RATINGS_CTE, effective_ratings, effective_ratings_of, movies, raw_ratings
 from rowforge.session import fresh_dir
 from rowforge.sources.files import scan_delimited, sink_delimited_text, write_table
 
@@ -81,7 +81,10 @@ def similar_movies_top10(
     Only pairs that include ``movie`` are built: its raters' ratings are
     joined to theirs, instead of building every pair and filtering.
     """
-    e = effective_ratings(spark, base_dir)
+    raw = raw_ratings(spark, base_dir)
+    raters = raw.where(F.col("movie_id") == F.lit(movie)).select("user_id").distinct()
+    # De-duplication works within a user, so only the raters' rows need it.
+    e = effective_ratings_of(raw.join(raters, "user_id", "left_semi"))
     near = neighbours_of(e, movie, user="user_id", item="movie_id", value="rating")
     cands = near.where((F.col("score") > min_score) & (F.col("n_pairs") > min_pairs))
     return _titled_top(spark, base_dir, cands, k)
@@ -129,6 +132,22 @@ def movie_similarities_export(
 MOVIE_SIMILARITIES_EXPORT_SQL = _neighbours_sql(1, 0.97, 1000, 10)
 
 
+def similar_movies_top10_low_support(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The movies most similar to movie 1, with thresholds that a small rating log can meet."""
+    return similar_movies_top10(spark, base_dir, movie=1, min_score=0.9, min_pairs=5)
+
+
+SIMILAR_MOVIES_TOP10_LOW_SUPPORT_SQL = _neighbours_sql(1, 0.9, 5, 10)
+
+
+def movie_similarities_export_low_support(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text export of all pairs, then movie 1's best neighbours with thresholds that a small rating log can meet."""
+    return movie_similarities_export(spark, base_dir, movie=1, min_score=0.9, min_pairs=50)
+
+
+MOVIE_SIMILARITIES_EXPORT_LOW_SUPPORT_SQL = _neighbours_sql(1, 0.9, 50, 10)
+
+
 def similar_movies_for_all(
     spark: SparkSession,
     base_dir: str,
