@@ -7,16 +7,17 @@ word keeps, for every position, the piece that ends there (its backpointer).
 
 The models handled here merge pieces by rank.  A segmentation is the one that
 merging gives exactly if every two neighbouring pieces would also stay apart on
-their own, so a step is allowed where that holds, and of the allowed pieces
-(at most one) the longest is taken.
+their own, so a step is allowed where that holds; at most one piece is allowed to
+end at each position, and shorter ones are tried first.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -25,16 +26,19 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowforge.llm.tables import stored
 from rowforge.session import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Words longer than this are first cut where no piece could reach across.
 LONG_WORD = 24
+#: Characters segmented together, and different words that a process remembers.
+SLICE_CHARS = 3_000_000
+KNOWN_WORDS = 500_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-_LONG = re.compile(f"[^{SPACE}]{{{LONG_WORD}}}|{SPACE}{{{LONG_WORD}}}")
 _CACHE_BITS = 20
 
 
@@ -55,6 +59,13 @@ class _Numbers(dict):
         return number
 
 
+def _lay(order: np.ndarray, ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``ids`` named in ``order`` end to end, and where each begins and ends."""
+    n = counts[order]
+    ends = np.concatenate([[0], np.cumsum(n)])
+    return ids[np.repeat(starts[order] - ends[:-1], n) + np.arange(ends[-1])], ends
+
+
 class PieceTable:
     """The pieces of a rank-merging SentencePiece model, ready for batched segmentation."""
 
@@ -99,6 +110,7 @@ class PieceTable:
         inside = [_points(name) for name in ids if len(name) > 1]
         self.bigrams = np.unique(np.concatenate([p[:-1] << np.uint64(32) | p[1:] for p in inside]))
         self.cache = np.full((2, 1 << _CACHE_BITS), -1, np.int64)
+        self._forget_words()
 
     @staticmethod
     def _prefixes(points: np.ndarray) -> np.ndarray:
@@ -153,7 +165,7 @@ class PieceTable:
         last = np.full((n, length + 1), -1)
         for end in range(1, length + 1):
             open_ = np.arange(n)
-            for size in range(min(end, self.longest), 0, -1):
+            for size in range(1, min(end, self.longest) + 1):
                 start = end - size
                 piece = self._look_up(prefixes[open_, end] - prefixes[open_, start] * self.powers[size])
                 if size == 1:
@@ -178,36 +190,71 @@ class PieceTable:
         cuts = np.flatnonzero(self.bigrams[at] != pairs) + 1
         return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
 
-    def _words(self, text: str) -> list[str]:
+    @staticmethod
+    def _words(text: str) -> list[str]:
+        """Cut a text before every run of spaces; pieces never reach across."""
         if not text:
             return []
-        marked = SPACE + text.replace(" ", SPACE)
-        words = _WORDS.findall(marked)
-        return [part for word in words for part in self._cut_long(word)] if _LONG.search(marked) else words
+        if "  " in text or SPACE in text or text[0] == " " or text[-1] == " ":
+            return _WORDS.findall(SPACE + text.replace(" ", SPACE))
+        return (SPACE + text.replace(" ", " " + SPACE)).split(" ")
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Piece ids of each text."""
-        index = _Numbers()
+        """Piece ids of each text; see :meth:`encode_slices`."""
+        return [ids for found in self.encode_slices(texts) for ids in found]
+
+    def encode_slices(self, texts: Sequence[str]) -> Iterator[list[np.ndarray]]:
+        """Piece ids of the texts, in slices of about SLICE_CHARS characters.
+
+        Words stay known from one slice to the next until there are too many.
+        """
+        waiting, chars = [], 0
+        for text in texts:
+            if waiting and chars + len(text) > SLICE_CHARS:
+                yield self._encode_slice(waiting)
+                waiting, chars = [], 0
+            waiting.append(text)
+            chars += len(text)
+        if waiting:
+            yield self._encode_slice(waiting)
+
+    def _forget_words(self) -> None:
+        self.index, self.known = _Numbers(), np.zeros(0, np.int32)
+        self.starts, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _encode_slice(self, texts: list[str]) -> list[np.ndarray]:
+        if len(self.index) > KNOWN_WORDS:
+            self._forget_words()
+        index, before = self.index, len(self.index)
         rows = [np.array([index[word] for word in self._words(text)], np.int64) for text in texts]
-        if not index:
-            return [np.zeros(0, np.int32)] * len(texts)
-        words, by_length = list(index), {}
+        self._learn(list(islice(index, before, None)))
+        laid, ends = _lay(np.concatenate(rows), self.known, self.starts, self.counts)
+        return np.split(laid, ends[np.cumsum([len(row) for row in rows])][:-1])
+
+    def _learn(self, words: list[str]) -> None:
+        """Segment new words and add their pieces to the known ones."""
+        parts = [self._cut_long(word) for word in words]
+        ids, starts, counts = self._encode_parts([part for cut in parts for part in cut])
+        laid, ends = _lay(np.arange(len(starts)), ids, starts, counts)
+        ends = ends[np.concatenate([[0], np.cumsum([len(cut) for cut in parts], dtype=np.int64)])]
+        self.starts = np.concatenate([self.starts, ends[:-1] + len(self.known)])
+        self.counts = np.concatenate([self.counts, np.diff(ends)])
+        self.known = np.concatenate([self.known, laid])
+
+    def _encode_parts(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Piece ids of words in one array, with the start and the number of each word's."""
+        by_length: dict[int, list[int]] = {}
         for i, word in enumerate(words):
             by_length.setdefault(len(word), []).append(i)
-        found, starts, sizes, total = [], np.zeros(len(words), np.int64), np.zeros(len(words), np.int64), 0
+        found, total = [np.zeros(0, np.int32)], 0
+        starts, counts = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
         for members in by_length.values():
-            order, ids, counts = self._encode_equal([words[i] for i in members])
+            order, ids, sizes = self._encode_equal([words[i] for i in members])
             members = np.array(members)[order]
-            starts[members], sizes[members] = total + np.cumsum(counts) - counts, counts
+            starts[members], counts[members] = total + np.cumsum(sizes) - sizes, sizes
             found.append(ids)
             total += len(ids)
-        # Lay the pieces of all words of all texts end to end with one gather.
-        order = np.concatenate(rows)
-        n = sizes[order]
-        ends = np.cumsum(n)
-        laid = np.concatenate(found)[np.repeat(starts[order] - ends + n, n) + np.arange(ends[-1])]
-        borders = np.concatenate([[0], ends])[np.cumsum([len(row) for row in rows])]
-        return np.split(laid, borders[:-1])
+        return np.concatenate(found), starts, counts
 
     def _encode_equal(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """An order of equally long words, their piece ids end to end, and how many each has."""
@@ -270,7 +317,8 @@ def encode_pieces(text: str | Column = "text", model_path: str | None = None) ->
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         table = piece_table(model)
         for texts in batches:
-            yield pd.Series(table.encode([t or "" for t in texts]), dtype=object)
+            for found in table.encode_slices(texts.fillna("")):
+                yield pd.Series(found, dtype=object)
 
     return encoded(text)
 
@@ -290,6 +338,9 @@ def decode_pieces(ids: str | Column, model_path: str | None = None) -> Column:
 
 def documents_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to its text again."""
-    docs = read_table(spark, tables_dir, "documents").withColumn("piece_ids", encode_pieces())
-    same = decode_pieces("piece_ids") == F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", same.alias("round_trip"))
+    docs = read_table(spark, tables_dir, "documents")
+    text = F.coalesce("text", F.lit(""))
+    # Stored in between, so that encoding and decoding do not hold memory at the same time.
+    encoded = stored(docs.select("doc_id", encode_pieces().alias("piece_ids"), F.xxhash64(text).alias("mark")), "piece-ids")
+    same = F.xxhash64(decode_pieces("piece_ids")) == F.col("mark")
+    return encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", same.alias("round_trip"))
