@@ -34,8 +34,8 @@ SPACE = "▁"
 #: Words longer than this are first cut where no piece could reach across.
 LONG_WORD = 24
 #: Characters segmented together, and different words that a process remembers.
-SLICE_CHARS = 3_000_000
-KNOWN_WORDS = 500_000
+SLICE_CHARS = 2_000_000
+KNOWN_WORDS = 350_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
