@@ -13,12 +13,13 @@ from collections.abc import Iterable, Iterator
 from itertools import accumulate
 from zlib import crc32
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowforge.llm.tables import id_or_lowest, stored, text_bytes
+from rowforge.llm.tables import id_or_lowest, text_bytes
 from rowforge.session import read_table
 
 #: Consecutive sentences that are hashed together.
@@ -32,6 +33,8 @@ _WORD = re.compile(rb"(\S+)\s*")
 #: Longer sentences are compared in parts of about PART_WORDS words.
 LONG_SENTENCE = 12
 PART_WORDS = 6
+#: Runs in this order have the first of each hash before its repeats.
+ORDER = ["known", "h1", "h2", "doc", "at"]
 
 
 def sentences(text: bytes) -> list[bytes]:
@@ -57,7 +60,7 @@ def _cut(text: bytes, ends: Iterable[int]) -> list[bytes]:
 
 
 def _runs(parts: list[bytes], run: int, min_words: int) -> Iterator[tuple[int, int, int, int]]:
-    """(start, end, hash, second hash) of every run of sentences.
+    """(hash, second hash, start, end) of every run of sentences.
 
     A run has at least ``run`` sentences and goes on until it has ``min_words`` words.
     """
@@ -69,23 +72,51 @@ def _runs(parts: list[bytes], run: int, min_words: int) -> Iterator[tuple[int, i
         if end > len(parts):
             break
         whole = xxhash.xxh3_128_intdigest(b" ".join(plain[start:end]))
-        yield start, end, (whole >> 64) - (1 << 63), (whole & (1 << 64) - 1) - (1 << 63)
+        yield (whole >> 64) - (1 << 63), (whole & (1 << 32) - 1) - (1 << 31), start, end
+
+
+def _repeats(rows: pd.DataFrame) -> np.ndarray:
+    """Which of the sorted rows repeat a run that an earlier row has at another place."""
+    known, h1, h2, doc, at = (rows[c].to_numpy() for c in ORDER)
+    new = np.ones(len(rows), bool)
+    new[1:] = (known[1:] != known[:-1]) | (h1[1:] != h1[:-1]) | (h2[1:] != h2[:-1])
+    first = np.maximum.accumulate(np.where(new, np.arange(len(rows)), 0))
+    return known | (doc != doc[first]) | (at != at[first])
 
 
 def sentence_runs(docs: DataFrame, id_col: str, text_col: str, run: int, min_words: int) -> DataFrame:
-    """One row (doc, at, till, h1, h2) for every run of sentences."""
+    """One row (known, h1, h2, doc, at, till) for every run of sentences.
+
+    Repeats among documents that are read together are ``known`` at once.  They
+    carry their document in place of the hash, so a very common run spreads.
+    """
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [
-                (doc, *found)
+            found = [
+                (False, h1, h2, doc, at, till)
                 for doc, text in zip(batch["doc"], batch["text"])
-                for found in _runs(sentences(text), run, min_words)
+                for h1, h2, at, till in _runs(sentences(text), run, min_words)
             ]
-            yield pd.DataFrame(rows, columns=["doc", "at", "till", "h1", "h2"])
+            if found:
+                rows = pd.DataFrame(found, columns=[*ORDER, "till"]).sort_values(ORDER, ignore_index=True)
+                rows["known"] = _repeats(rows)
+                rows["h1"] = rows["h1"].where(~rows["known"], rows["doc"])
+                yield rows
 
     rows = docs.select(id_or_lowest(id_col).alias("doc"), text_bytes(text_col).alias("text"))
-    return rows.mapInPandas(hashed, "doc long, at int, till int, h1 long, h2 long")
+    return rows.mapInPandas(hashed, "known boolean, h1 long, h2 int, doc long, at int, till int")
+
+
+def _later_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Of runs sorted by hash and place, those that are not the first of their hash."""
+    first = None
+    for batch in batches:
+        if len(batch):
+            rows = pd.concat([first, batch], ignore_index=True)
+            later = _repeats(rows)
+            first = rows[~later].tail(1) if not later.all() else first
+            yield rows.loc[later, ["doc", "at", "till"]]
 
 
 def drop_repeated_passages(
@@ -97,12 +128,8 @@ def drop_repeated_passages(
     compared in lower case (A-Z) and with single blanks.  Rows that share an id
     count as one document: a run repeated at the same place of both stays.
     """
-    runs = stored(sentence_runs(docs, id_col, text_col, run, min_words), "sentence-runs")
-    place = F.struct("doc", "at")
-    repeated = (
-        runs.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
-    )
-    later = runs.join(repeated, ["h1", "h2"]).where(place != F.col("first"))
+    runs = sentence_runs(docs, id_col, text_col, run, min_words)
+    later = runs.repartition("h1").sortWithinPartitions(*ORDER).mapInPandas(_later_runs, "doc long, at int, till int")
     covered = later.groupBy("doc").agg(F.collect_set(F.struct("at", "till")).alias("_at"))
 
     @F.pandas_udf("text string, n_sentences long, n_removed long")
