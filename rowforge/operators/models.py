@@ -181,6 +181,11 @@ def als_fit(
     return shell
 
 
+def als_predict(fm: FactorModel, rows: DataFrame) -> DataFrame:
+    """``rows`` whose user and item the model knows, with its ``prediction`` (not clipped)."""
+    return fm.model.transform(fm.to_index(fm.to_index(rows, "user"), "item")).drop("user_idx", "item_idx")
+
+
 def als_recommend(fm: FactorModel, k: int = 10, users: DataFrame | None = None) -> DataFrame:
     """``(user, rank, item, score)``: the top ``k`` items of each user (all users,
     or those in ``users`` that the model knows), ranked from 1; rated items are

@@ -7,7 +7,7 @@ combined on the map side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowforge.functions.text import explode_tokens, strip_non_ascii
@@ -111,3 +111,29 @@ def book_lines_ascii(spark: SparkSession, base_dir: str) -> DataFrame:
 BOOK_LINES_ASCII_SQL = """
 SELECT line_id, regexp_replace(value, '[^\\x00-\\x7F]', '', 'g') AS value_ascii FROM book_lines
 """
+
+
+def book_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every word of every book weighed by how typical it is of that book (TF-IDF), best first.
+
+    ``score`` is ``n * ln(N / n_books)`` over N books, so a word that all books
+    hold scores 0; ``rank`` numbers a book's words by score, ties by word.
+    """
+    lines = book_lines(spark, base_dir)
+    n_total = lines.select("book_id").distinct().count()
+    words = explode_tokens(lines, "value", "unicode", keep=("book_id",))
+    counts = words.groupBy("book_id", "word").agg(F.count(F.lit(1)).alias("n"))
+    held = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_books"))
+    scored = counts.join(held, "word").withColumn("score", F.col("n") * F.log(F.lit(float(n_total)) / F.col("n_books")))
+    best = Window.partitionBy("book_id").orderBy(F.desc(F.round("score", 6)), "word")
+    return scored.select("book_id", "word", "n", "n_books", "score", F.row_number().over(best).alias("rank"))
+
+
+BOOK_KEYWORDS_SQL = f"""
+WITH c AS (SELECT book_id, word, count(*) AS n
+           FROM (SELECT book_id, unnest({_UNICODE_TOKENS}) AS word FROM book_lines) w GROUP BY book_id, word),
+s AS (SELECT *, count(*) OVER (PARTITION BY word) AS n_books FROM c),
+t AS (SELECT *, n * ln((SELECT count(DISTINCT book_id) FROM book_lines) / n_books) AS score FROM s)
+SELECT book_id, word, n, n_books, score,
+       CAST(row_number() OVER (PARTITION BY book_id ORDER BY round(score, 6) DESC, word) AS INTEGER) AS rank
+FROM t"""

@@ -4,6 +4,7 @@ recommendations over effective ratings."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from rowforge.operators.models import (
     als_fit,
+    als_predict,
     als_recommend,
     assemble_features,
     elastic_net_line,
@@ -18,9 +20,9 @@ from rowforge.operators.models import (
     predict_with_labels,
     tree_regression,
 )
-from rowforge.operators.splits import keyed_halves
-from rowforge.plans.ratings import effective_ratings, movies
-from rowforge.session import fresh_dir, read_table
+from rowforge.operators.splits import keyed_halves, kfold_split
+from rowforge.plans.ratings import effective_ratings, effective_ratings_of, movies
+from rowforge.session import fresh_dir, read_table, reliable_checkpoint
 from rowforge.sources.files import write_table
 
 PROPERTY_FEATURES = ["house_age", "distance_to_station", "convenience_stores"]
@@ -123,3 +125,34 @@ def als_recommend_all_users(spark: SparkSession, base_dir: str, k: int = 10) ->
     fm = als_fit(effective_ratings(spark, base_dir))
     recs = als_recommend(fm, k)
     return write_table(recs, fresh_dir(spark, "recommendations"), sort_within=["user_id", "rank"])
+
+
+def recommender_cross_validation(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """Error of the movie recommender on unseen panel ratings, per fold in time order.
+
+    Each fold is predicted by a model of the other folds.  ``rmse`` covers the
+    rows whose user and movie both occur there, and ``mean_rmse`` is the error
+    of predicting the mean training rating for the same rows.
+    """
+    clean = effective_ratings_of(read_table(spark, base_dir, "panel_ratings"))
+    folds = reliable_checkpoint(kfold_split(clean, ["rated_at", "user_id", "movie_id"], k=k))
+    return reduce(DataFrame.union, [_fold_error(folds, fold) for fold in range(1, k + 1)])
+
+
+def _fold_error(folds: DataFrame, fold: int) -> DataFrame:
+    """One row comparing the predictions for ``fold`` with its ratings."""
+    train, test = folds.where(F.col("fold") != fold), folds.where(F.col("fold") == fold)
+    predicted = als_predict(als_fit(train), test)
+    known = train.agg(F.count(F.lit(1)).alias("n_train"), F.avg("rating").alias("_mean"))
+    # Sums from which the error of any constant prediction follows.
+    errors = predicted.agg(
+        F.count(F.lit(1)).alias("n_scored"),
+        F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2)).alias("rmse"),
+        F.avg("rating").alias("_avg"), F.avg(F.col("rating") ** 2).alias("_square"),
+    )
+    counted = test.agg(F.count(F.lit(1)).alias("n_test"))
+    same = lambda df: df.withColumn("fold", F.lit(fold))  # one row each
+    mean_error = F.sqrt(F.col("_square") - 2 * F.col("_mean") * F.col("_avg") + F.col("_mean") ** 2)
+    return same(known).join(same(counted), "fold").join(same(errors), "fold").select(
+        "fold", "n_train", "n_test", "n_scored", "rmse", mean_error.alias("mean_rmse")
+    )
