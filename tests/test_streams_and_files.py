@@ -8,7 +8,7 @@ from rowforge.functions.logs import parse_access_log
 from rowforge.session import fresh_dir
 from rowforge.sources import files
 from rowforge.streaming.core import stream_text_source, unique_name
-from rowforge.streaming.jobs import run_status_counts
+from rowforge.streaming.jobs import run_status_counts, start_status_board
 
 # Made-up log lines for the test.
 LINES = [
@@ -149,3 +149,19 @@ def test_writers_never_replace_an_existing_path(spark):
     with pytest.raises(Exception):
         files.sink_delimited_text(df, path)
     assert spark.read.parquet(path).count() == 1
+
+
+def test_status_board_follows_arriving_files(spark, tmp_path):
+    line = '10.0.0.1 - - [01/Mar/2026:10:00:00 +0000] "GET /a HTTP/1.1" {} 5'  # made-up request
+    logs, name = tmp_path / "logs", "board_under_test"
+    logs.mkdir()
+    (logs / "a.txt").write_text(line.format(200) + "\n")
+    board = start_status_board(stream_text_source(spark, str(logs)), str(tmp_path / "ck"), name)
+    try:
+        board.processAllAvailable()
+        assert {tuple(r) for r in spark.table(name).collect()} == {(200, 1)}
+        (logs / "b.txt").write_text(f"{line.format(200)}\n{line.format(404)}\n")
+        board.processAllAvailable()
+        assert {tuple(r) for r in spark.table(name).collect()} == {(200, 2), (404, 1)} and board.isActive
+    finally:
+        board.stop()
