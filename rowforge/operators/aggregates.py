@@ -14,19 +14,6 @@ def count_by_key(df: DataFrame, *keys: str, name: str = "count") -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def value_histogram(df: DataFrame, col: str, name: str = "count") -> DataFrame:
-    """Frequency of each value of ``col``, in the value's own order."""
-    return count_by_key(df, col, name=name).orderBy(col)
-
-
-def avg_by_key(df: DataFrame, key: str, col: str, name: str | None = None, digits: int | None = None) -> DataFrame:
-    """Mean of ``col`` per key, optionally rounded to ``digits`` places."""
-    mean = F.avg(col)
-    if digits is not None:
-        mean = F.round(mean, digits)
-    return df.groupBy(key).agg(mean.alias(name or f"avg_{col}"))
-
-
 def sum_by_key(df: DataFrame, key: str, col: str, name: str | None = None, dtype: str | None = None) -> DataFrame:
     """Sum of ``col`` per key; with ``dtype`` (e.g. a decimal) the values are cast first,
     so money totals are exact and independent of partitioning."""
@@ -37,40 +24,11 @@ def sum_by_key(df: DataFrame, key: str, col: str, name: str | None = None, dtype
     return df.groupBy(key).agg(total.alias(name or f"sum_{col}"))
 
 
-def min_by_key(df: DataFrame, key: str, col: str, where: Column | None = None, name: str | None = None) -> DataFrame:
-    """Least ``col`` per key over the rows meeting ``where``."""
-    src = df.where(where) if where is not None else df
-    return src.groupBy(key).agg(F.min(col).alias(name or f"min_{col}"))
-
-
-def max_by_key(df: DataFrame, key: str, col: str, where: Column | None = None, name: str | None = None) -> DataFrame:
-    """Greatest ``col`` per key over the rows meeting ``where``."""
-    src = df.where(where) if where is not None else df
-    return src.groupBy(key).agg(F.max(col).alias(name or f"max_{col}"))
-
-
 def global_aggregate(df: DataFrame, **aggs: Column) -> DataFrame:
     """One row of ungrouped aggregates, e.g. ``global_aggregate(df, low=F.min('x'))``."""
     return df.agg(*[expr.alias(name) for name, expr in aggs.items()])
 
 
-def cosine_by_key(df: DataFrame, keys: list[str], x: str, y: str) -> DataFrame:
-    """Per group: ``score = Σxy / (√Σx² · √Σy²)`` (0 for a zero norm) and ``n_pairs``,
-    the number of rows with both values present.
-
-    The three sums are one aggregation, partially combined before the shuffle.
-    Integer inputs are summed as integers, so the sums are exact.
-    """
-    both = F.col(x).isNotNull() & F.col(y).isNotNull()
-    sums = df.where(both).groupBy(*keys).agg(
-        F.sum(F.col(x) * F.col(y)).alias("_sxy"),
-        F.sum(F.col(x) * F.col(x)).alias("_sxx"),
-        F.sum(F.col(y) * F.col(y)).alias("_syy"),
-        F.count(F.lit(1)).alias("n_pairs"),
-    )
-    return sums.select(*keys, cosine_from_sums("_sxy", "_sxx", "_syy").alias("score"), "n_pairs")
-
-
 def cosine_from_sums(sxy: str, sxx: str, syy: str) -> Column:
     """Cosine from the three sums, clipped to [0, 1] against rounding of the last bit."""
     den = F.sqrt(F.col(sxx)) * F.sqrt(F.col(syy))

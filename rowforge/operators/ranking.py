@@ -13,16 +13,6 @@ def _cols(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
-def sort_rows(df: DataFrame, *order: Column | str) -> DataFrame:
-    """Global sort (a range shuffle) by one or several keys."""
-    return df.orderBy(*_cols(order))
-
-
-def first_rows(df: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
-    """The first ``n`` rows of an ordering; Spark plans a per-partition top-n."""
-    return df.orderBy(*_cols(order)).limit(n)
-
-
 def top_k(df: DataFrame, order: Sequence[Column | str], k: int, rank: str = "rank") -> DataFrame:
     """First ``k`` rows of a total ordering, numbered ``rank`` = 1..k.
 

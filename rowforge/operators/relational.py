@@ -1,13 +1,12 @@
-"""Projections, filters, joins and lookups expressed as plain DataFrame operations."""
+"""Filters, joins and lookups expressed as plain DataFrame operations."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 # Largest dimension, in rows, that a lookup join ships to every executor.
 # Beyond it the lookup falls back to a shuffled join.  A million id-and-title
@@ -15,17 +14,6 @@ from pyspark.sql.types import StructType
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def project(df: DataFrame, cols: Sequence[str], renames: Mapping[str, str] | None = None) -> DataFrame:
-    """Pick and order ``cols``, renaming those listed in ``renames``."""
-    renames = renames or {}
-    return df.select(*[F.col(c).alias(renames.get(c, c)) for c in cols])
-
-
-def derive(df: DataFrame, **exprs: Column) -> DataFrame:
-    """Add or replace columns computed from others."""
-    return df.withColumns(exprs)
-
-
 _COMPARISONS = {
     "=": lambda c, v: c == v,
     "==": lambda c, v: c == v,
@@ -42,30 +30,6 @@ def filter_compare(df: DataFrame, col: str, op: str, value: Any) -> DataFrame:
     return df.where(_COMPARISONS[op](F.col(col), F.lit(value)))
 
 
-def filter_between(df: DataFrame, col: str, low: Any, high: Any) -> DataFrame:
-    """Rows with ``low <= col <= high``, both ends included."""
-    return df.where(F.col(col).between(low, high))
-
-
-def filter_contains(df: DataFrame, col: str, text: str) -> DataFrame:
-    """Rows whose ``col`` contains ``text``, case-sensitive."""
-    return df.where(F.col(col).contains(text))
-
-
-def filter_compound(df: DataFrame, any_of: Iterable[Column] = (), all_of: Iterable[Column] = ()) -> DataFrame:
-    """Rows meeting at least one of ``any_of`` (if given) and all of ``all_of``."""
-    cond = F.lit(True)
-    any_list = list(any_of)
-    if any_list:
-        disj = any_list[0]
-        for c in any_list[1:]:
-            disj = disj | c
-        cond = cond & disj
-    for c in all_of:
-        cond = cond & c
-    return df.where(cond)
-
-
 def sql_over_view(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
     """Register each DataFrame as a temporary view under its keyword and run SQL."""
     for name, table in tables.items():
@@ -73,26 +37,6 @@ def sql_over_view(spark: SparkSession, query: str, **tables: DataFrame) -> DataF
     return spark.sql(query)
 
 
-def flatten(df: DataFrame, col: str, alias: str | None = None, position: str | None = None) -> DataFrame:
-    """One row per array element, optionally with its 1-based position."""
-    others = [c for c in df.columns if c != col]
-    if position is None:
-        return df.select(*others, F.explode(col).alias(alias or col))
-    return df.select(*others, F.posexplode(col).alias(position, alias or col)).withColumn(
-        position, F.col(position) + 1
-    )
-
-
-def inline_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
-    """A small table of parameter rows given by the caller."""
-    return spark.createDataFrame([tuple(r) for r in rows], schema)
-
-
-def join_inner(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Inner equi-join that keeps one copy of the key columns."""
-    return left.join(right, on, "inner")
-
-
 def sized_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark ``dim`` for broadcast only after counting it under ``max_rows``.
 
@@ -139,9 +83,3 @@ def rows_at_minimum(df: DataFrame, col: str) -> DataFrame:
     """
     low = df.agg(F.min(col).alias("_low"))
     return df.join(F.broadcast(low), F.col(col) == F.col("_low"), "inner").drop("_low")
-
-
-def rows_at_maximum(df: DataFrame, col: str) -> DataFrame:
-    """Every row tied at the global maximum of ``col``."""
-    high = df.agg(F.max(col).alias("_high"))
-    return df.join(F.broadcast(high), F.col(col) == F.col("_high"), "inner").drop("_high")

@@ -58,7 +58,7 @@ WORD_COUNT_NORMALIZED_SQL = _count_sql(_UNICODE_TOKENS)
 
 def _positioned(counts: DataFrame) -> DataFrame:
     numbered = with_global_position(counts, [F.asc("count"), F.asc("word")], "position")
-    return numbered.select("position", "word", "count").orderBy("position")
+    return numbered.select("position", "word", "count")
 
 
 def word_count_sorted(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowforge.functions.measures import round_half_up_ratio
-from rowforge.operators.dedup import one_row_per_key
 from rowforge.operators.relational import filter_compare, sql_over_view
 from rowforge.session import read_table
 
@@ -19,7 +18,7 @@ PERSON_COLUMNS = ["person_id", "name", "age", "friends"]
 
 def persons(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per person."""
-    return one_row_per_key(read_table(spark, base_dir, "profiles").select(*PERSON_COLUMNS), "person_id")
+    return read_table(spark, base_dir, "profiles").select(*PERSON_COLUMNS).distinct()
 
 
 PERSONS_CTE = "p AS (SELECT DISTINCT person_id, name, age, friends FROM profiles)\n"

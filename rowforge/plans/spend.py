@@ -42,7 +42,7 @@ TOTAL_SPENT_BY_CUSTOMER_SQL = "WITH " + TOTALS_SQL + "SELECT cust_id, total_spen
 def total_spent_sorted(spark: SparkSession, base_dir: str) -> DataFrame:
     """All customers by total, smallest first (null totals last), numbered from 1."""
     lines = spend_lines(spark, base_dir)
-    return sorted_totals(lines, "cust_id", "amount_spent", MONEY, "total_spent").orderBy("position")
+    return sorted_totals(lines, "cust_id", "amount_spent", MONEY, "total_spent")
 
 
 TOTAL_SPENT_SORTED_SQL = "WITH " + TOTALS_SQL + """SELECT row_number() OVER (ORDER BY total_spent ASC NULLS LAST, cust_id) AS position,

@@ -41,3 +41,10 @@ def test_job_matches_sql(spark, folder, module, fn, attr):
     base = os.path.join(data_root(), folder)
     mod = importlib.import_module(f"rowforge.plans.{module}")
     assert_same_rows(getattr(mod, fn)(spark, base), base, getattr(mod, attr))
+
+
+@pytest.mark.parametrize("module,fn", [("books", "word_count_sorted"), ("books", "word_count_ascii_sorted"), ("spend", "total_spent_sorted")])
+def test_numbered_rows_come_in_order(spark, module, fn):
+    base = os.path.join(data_root(), "sf0.01")
+    rows = getattr(importlib.import_module(f"rowforge.plans.{module}"), fn)(spark, base).select("position").collect()
+    assert [r.position for r in rows] == list(range(1, len(rows) + 1))

@@ -14,25 +14,15 @@ def people(spark):
     return spark.createDataFrame(rows, "id LONG, name STRING, age INT, friends INT")
 
 
-def test_filters_and_projection(spark):
+def test_filter(spark):
     df = people(spark)
     assert {r.id for r in R.filter_compare(df, "age", "<", 21).collect()} == {1, 2, 5}
-    assert {r.id for r in R.filter_between(df, "age", 13, 19).collect()} == {1, 2, 5}
-    assert {r.id for r in R.filter_contains(df, "name", "n").collect()} == {1}
-    got = R.filter_compound(df, any_of=[F.col("age") == 13, F.col("age") == 21], all_of=[F.col("friends") > 5])
-    assert {r.id for r in got.collect()} == {1, 3}
-    p = R.project(df, ["name", "id"], {"name": "who"})
-    assert p.columns == ["who", "id"]
-    d = R.derive(df, older=F.col("age") + 10)
-    assert {r.id: r.older for r in d.collect()}[4] is None
 
 
-def test_sql_view_and_flatten(spark):
+def test_sql_view(spark):
     df = people(spark)
     out = R.sql_over_view(spark, "SELECT id FROM p WHERE age BETWEEN 13 AND 19", p=df)
     assert {r.id for r in out.collect()} == {1, 2, 5}
-    arr = spark.createDataFrame([(1, ["a", "b"]), (2, [])], "id INT, xs ARRAY<STRING>")
-    assert [tuple(r) for r in R.flatten(arr, "xs", "x", "pos").collect()] == [(1, 1, "a"), (1, 2, "b")]
 
 
 def test_lookups_and_minimum(spark):
@@ -44,23 +34,15 @@ def test_lookups_and_minimum(spark):
     assert sorted(tuple(r) for r in R.lookup_by_key(dim, "k", wanted, "label").collect()) == [(2, "two"), (9, None)]
     df = people(spark)
     assert {r.id for r in R.rows_at_minimum(df, "age").collect()} == {1, 5}
-    assert {r.id for r in R.rows_at_maximum(df, "friends").collect()} == {3}
     assert R.rows_at_minimum(df.where("age > 100"), "age").count() == 0
 
 
 def test_aggregates(spark):
     df = people(spark)
     assert dict(A.count_by_key(df, "age").collect())[13] == 2
-    assert [tuple(r) for r in A.value_histogram(df, "age").collect()][0] == (None, 1)
-    assert dict(A.avg_by_key(df, "age", "friends", digits=1).collect())[13] == 10.0
     assert dict(A.sum_by_key(df, "age", "friends", dtype="decimal(18,2)").collect())[13] == 10
-    assert dict(A.min_by_key(df, "age", "friends", where=F.col("friends") > 5).collect()) == {13: 10, 19: 20, 21: 30}
-    assert dict(A.max_by_key(df, "age", "friends").collect())[None] == 5
     row = A.global_aggregate(df, low=F.min("age"), n=F.count(F.lit(1))).collect()[0]
     assert (row.low, row.n) == (13, 5)
-    pairs = spark.createDataFrame([(1, 3, 4), (1, 0, 0), (2, 0, 5), (2, 0, 1)], "g INT, x INT, y INT")
-    got = {r.g: (r.score, r.n_pairs) for r in A.cosine_by_key(pairs, ["g"], "x", "y").collect()}
-    assert got == {1: (1.0, 2), 2: (0.0, 2)}
 
 
 def test_column_helpers(spark):

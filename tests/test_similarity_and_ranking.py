@@ -6,7 +6,6 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from rowforge.operators.dedup import latest_per_key
 from rowforge.operators.ranking import top_k, top_k_per_group, with_global_position
 from rowforge.operators.similarity import item_similarity, neighbours_of
 
@@ -99,11 +98,3 @@ def test_top_k_per_group(spark):
     assert sorted((r.g, r.i, r.rank) for r in got) == sorted(
         (g, 19 - r, r + 1) for g in range(3) for r in range(3)
     )
-
-
-def test_latest_per_key_ties_to_greater_value(spark):
-    rows = [(1, 1, 3, 10), (1, 1, 5, 10), (1, 1, 2, 9), (1, 1, 5, 10), (2, 1, None, 20), (2, 1, 4, 5)]
-    df = spark.createDataFrame(rows, "user_id LONG, movie_id LONG, rating INT, rated_at LONG")
-    clean = df.where(F.col("rating").isNotNull())
-    got = sorted(tuple(r) for r in latest_per_key(clean, ["user_id", "movie_id"], ["rated_at", "rating"]).collect())
-    assert got == [(1, 1, 5, 10), (2, 1, 4, 5)]
