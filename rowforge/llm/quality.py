@@ -26,13 +26,14 @@ CORE_SHARE = 0.75
 STEPS = 3
 #: Sources with fewer usable texts in a language are estimated together.
 MIN_GROUP = 200
-#: Squared distance, in units in which half of a group lies within MEDIAN, that rejects a text.
-MAX_DISTANCE = 250.0
-#: Median of the chi-squared distribution with as many degrees of freedom as FEATURES.
+FEATURES = ["f_length", "f_symbols", "f_repeats", "f_capitals"]
+#: Median and 99.9% quantile of the chi-squared distribution with len(FEATURES) = 4 degrees of freedom.
+#: Squared distances are scaled so that half of a group lies within MEDIAN; one over MAX_DISTANCE rejects a text.
 MEDIAN = 3.357
-#: Least standard deviation of each feature, so that a constant one does not reject every change.
+MAX_DISTANCE = 18.467
+#: Least standard deviation of each feature, so that a constant one does not reject every change:
+#: about what chance alone gives the root of a rate in a text of MIN_WORDS words.
 LEAST_SPREAD = 0.1
-FEATURES = ["f_length", "f_symbols", "f_repeats", "f_capitals"]
 #: Parts into which the join of a group with its estimate is dealt.
 SALTS = 32
 
@@ -90,7 +91,8 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def _features() -> dict[str, Column]:
-    rate = lambda n: F.log1p(10 * F.col(n) / F.greatest("n_words", F.lit(1)))
+    # The root of a count spreads alike whether the count is small or large, so rare marks do not stretch the tail.
+    rate = lambda n: F.sqrt(F.col(n) / F.greatest("n_words", F.lit(1)))
     return {
         "f_length": F.log(F.greatest("word_chars", F.lit(1)) / F.greatest("n_words", F.lit(1))),
         "f_symbols": rate("n_symbols"),
