@@ -24,7 +24,7 @@ MAX_REPEATED_PERCENT = 30
 #: Share of a group from which its mean and covariance are estimated.
 CORE_SHARE = 0.75
 STEPS = 3
-#: Sources with fewer usable texts in a language are estimated together.
+#: Texts of a smaller source are measured against their whole language, those of a smaller language against all texts.
 MIN_GROUP = 200
 FEATURES = ["f_length", "f_symbols", "f_repeats", "f_capitals"]
 #: Median and 99.9% quantile of the chi-squared distribution with len(FEATURES) = 4 degrees of freedom.
@@ -149,7 +149,7 @@ def _share_within(rows: DataFrame, share: float) -> DataFrame:
     """The distance within which ``share`` of each group lies, to about a hundredth."""
     step = F.round(F.log(F.col("distance") + 1e-9) * 100)  # few distinct values, so the exact percentile stays small
     return rows.groupBy("lang_group", "source_group").agg(
-        F.exp(F.percentile(step, share) / 100).alias("limit"), F.count("*").alias("n")
+        F.exp(F.percentile(step, share) / 100).alias("limit")
     )
 
 
@@ -167,8 +167,30 @@ def robust_distances(rows: DataFrame) -> DataFrame:
     scaled = _joined(final, _share_within(final, 0.5))
     # The fit of a core is too narrow; half of the group shows by how much.
     narrow = F.greatest(F.col("limit") / MEDIAN, F.lit(1.0))
-    known = F.when(F.col("n") >= MIN_GROUP, F.col("distance") / narrow).otherwise(0.0)
-    return scaled.select(*rows.columns, known.alias("distance"))
+    return scaled.select(*rows.columns, (F.col("distance") / narrow).alias("distance"))
+
+
+def _grouped(usable: DataFrame) -> DataFrame:
+    """Deal texts to the groups that are fitted; ``judged`` marks the one group that judges a text.
+
+    That is the narrowest of its source, its language and all texts that has
+    MIN_GROUP texts (all texts may be fewer).  A language, or all texts, is only
+    fitted if it judges some text, and then on every text it has.
+    """
+    sources = usable.groupBy("lang_group", "source_group").agg(F.count("*").alias("n_source"))
+    langs = sources.groupBy("lang_group").agg(F.sum("n_source").alias("n_lang"), F.min("n_source").alias("least_source"))
+    least = langs.agg(F.min("n_lang").alias("least_lang"))
+    sized = _joined(usable, sources.join(langs, "lang_group").crossJoin(F.broadcast(least)))
+    small = lambda n: F.col(n) < MIN_GROUP
+    lang, source = F.concat(F.lit("="), "lang_group"), F.concat(F.lit("="), "source_group")
+    group = lambda lang, source, judged: F.struct(lang.alias("lang_group"), source.alias("source_group"), judged.alias("judged"))
+    groups = F.array(
+        F.when(~small("n_source"), group(lang, source, F.lit(True))),
+        F.when(~small("n_lang") & small("least_source"), group(lang, F.lit(""), small("n_source"))),
+        F.when(small("least_lang"), group(F.lit(""), F.lit(""), small("n_lang"))),
+    )
+    others = [c for c in usable.columns if c not in ("lang_group", "source_group")]
+    return sized.select(*others, F.explode(F.array_compact(groups)).alias("group")).select(*others, "group.*")
 
 
 def _row_key(*columns: str) -> Column:
@@ -184,9 +206,9 @@ def judge_documents(
     A text under MIN_WORDS words or with over MAX_REPEATED_PERCENT percent of
     its words in repeated windows fails outright (null and empty texts do).
     The others are kept unless they lie further than MAX_DISTANCE from the
-    robust fit of their language and source; sources with fewer than MIN_GROUP
-    such texts share one fit per language, and a shared fit with fewer rejects
-    nothing.  Null languages and sources are groups of their own.
+    robust fit of their language and source.  If fewer than MIN_GROUP such texts
+    share these, the fit of the whole language judges them, or that of all texts
+    if the language has too few.  Null languages and sources are groups of their own.
     """
     base = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     named = docs.select(
@@ -198,11 +220,8 @@ def judge_documents(
     stats = stored(text_statistics(named).drop("text").withColumn("base_failed", base), "text-statistics")
     salt = F.pmod(F.col("row_key"), F.lit(SALTS)).cast("int")
     usable = stats.where(~F.col("base_failed")).withColumns(_features() | {"salt": salt})
-    sizes = usable.groupBy("lang_group", "source_group").agg((F.count("*") >= MIN_GROUP).alias("large"))
-    fitted = F.when(F.col("large"), F.concat(F.lit("="), "source_group")).otherwise("")
-    grouped = _joined(usable, sizes).withColumn("source_group", fitted).drop("large")
     failed = stats.where("base_failed").withColumn("distance", F.lit(None).cast("double"))
-    measured = robust_distances(grouped).select(*failed.columns)
+    measured = robust_distances(_grouped(usable)).where("judged").select(*failed.columns)
     kept = F.coalesce(F.col("distance") <= MAX_DISTANCE, F.lit(False))
     return measured.union(failed).withColumn("kept", kept).drop("lang_group", "source_group")
 
