@@ -25,10 +25,10 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 TERM = "term"
-#: Share of a term's contexts that hold the same identifier, from which the term reveals it.
+#: Share of the texts with a term that hold the same identifier, from which the term reveals it.
 MAX_DISCLOSURE = 0.5
-#: Different contexts in which a term must stand beside an identifier before the share counts.
-MIN_CONTEXTS = 3
+#: Different texts in which a term must stand beside an identifier before the share counts.
+MIN_TEXTS = 3
 #: Words on either side of an identifier that may reveal it.
 NEAR_WORDS = 4
 MIN_TERM_CHARS = 4
@@ -90,9 +90,9 @@ def _term(word: Column) -> Column:
     return F.lower(F.btrim(word, F.lit(".,;:!?()[]{}\"'<>|*#$%&")))
 
 
-def _contexts(found: DataFrame) -> DataFrame:
-    """(identifier, term, context): distinct words around each identifier."""
-    each = found.where(F.size("spans") > 0).select("text", F.explode("spans").alias("s"))
+def _beside(found: DataFrame) -> DataFrame:
+    """(row_id, identifier, term): distinct words around each identifier of each text."""
+    each = found.where(F.size("spans") > 0).select("row_id", "text", F.explode("spans").alias("s"))
     reach = 40 * NEAR_WORDS
     start = F.greatest(F.col("s.start") - reach, F.lit(0))
     before = F.substring("text", (start + 1).cast("int"), (F.col("s.start") - start).cast("int"))
@@ -100,35 +100,26 @@ def _contexts(found: DataFrame) -> DataFrame:
     left = F.slice(F.reverse(F.split(before, BLANKS)), 1, NEAR_WORDS + 1)
     words = F.concat(left, F.slice(F.split(after, BLANKS), 1, NEAR_WORDS + 1))
     terms = F.array_distinct(F.filter(F.transform(words, _term), lambda t: (F.length(t) >= MIN_TERM_CHARS) & ~t.rlike("[0-9@]")))
-    return (
-        each.select(F.xxhash64("s.kind", "s.value").alias("identifier"), terms.alias("terms"))
-        .withColumn("context", F.xxhash64("terms")).distinct()
-        .select("identifier", "context", F.explode("terms").alias("term"))
-    )
+    return each.select("row_id", F.xxhash64("s.kind", "s.value").alias("identifier"), F.explode(terms).alias("term")).distinct()
 
 
 def revealing_terms(found: DataFrame) -> DataFrame:
     """Terms that reveal an identifier: (term, disclosure).
 
     ``found`` has ``text``, ``row_id`` and ``spans``.  The disclosure of a term
-    is the number of different contexts in which it stands beside one
-    identifier, divided by the number of documents that use the term (or of its
-    contexts beside any identifier, if larger).  Copies of a passage are one
-    context, so a copied page alone reveals nothing.
+    is the number of different texts in which it stands beside one identifier,
+    divided by the number of different texts that use the term.
     """
-    beside = _contexts(found).groupBy("identifier", "term").agg(F.count("*").alias("n"))
-    suspects = beside.groupBy("term").agg(F.max("n").alias("n_beside"), F.sum("n").alias("n_contexts"))
-    # A term that stands beside many identifiers reveals none, however often it is used elsewhere.
-    revealing = (F.col("n_beside") >= MIN_CONTEXTS) & (F.col("n_beside") >= MAX_DISCLOSURE * F.col("n_contexts"))
-    suspects = stored(suspects.where(revealing), "suspect-terms")
-    used = _terms_of(found).join(suspects.select("term"), "term").groupBy("term").agg(F.count("*").alias("n_documents"))
-    share = F.col("n_beside") / F.greatest("n_documents", "n_contexts")
+    beside = _beside(found).groupBy("identifier", "term").agg(F.count("*").alias("n"))
+    suspects = stored(beside.groupBy("term").agg(F.max("n").alias("n_beside")).where(F.col("n_beside") >= MIN_TEXTS), "suspect-terms")
+    used = _terms_of(found).join(suspects.select("term"), "term").distinct().groupBy("term").agg(F.count("*").alias("n_texts"))
+    share = F.col("n_beside") / F.col("n_texts")
     return suspects.join(used, "term").select("term", share.alias("disclosure")).where(F.col("disclosure") >= MAX_DISCLOSURE)
 
 
 def _terms_of(found: DataFrame) -> DataFrame:
-    words = F.array_distinct(F.split("text", BLANKS))
-    return found.select("row_id", F.explode(words).alias("word")).select("row_id", _term(F.col("word")).alias("term"))
+    """(row_id, term): the distinct terms of every row."""
+    return found.select("row_id", F.explode(F.array_distinct(F.transform(F.split("text", BLANKS), _term))).alias("term"))
 
 
 def _term_spans(text: Column, terms: Column) -> Column:
