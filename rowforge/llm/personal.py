@@ -1,14 +1,16 @@
 """Personal data: patterns for direct identifiers, and terms that give their owners away.
 
-Masking an address does not hide its owner if a rare name always stands beside
-it.  From co-occurrence over the whole corpus this estimates how strongly each
-term near an identifier reveals it, P(identifier | term), and treats terms over
-a disclosure threshold as personal data too.  Direct identifiers are
+Masking an address does not hide its owner if a rare name always comes with it.
+From co-occurrence over the whole corpus this estimates how strongly each term
+reveals an identifier in the same text, P(identifier | term), and treats terms
+over a disclosure threshold as personal data too.  Direct identifiers are
 generalised to their kind; revealing terms are removed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,13 +27,10 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 TERM = "term"
-#: Share of the texts with a term that hold the same identifier, from which the term reveals it.
+#: Share of the texts with a term that hold the same identifier, beyond what chance gives, from which the term reveals it.
 MAX_DISCLOSURE = 0.5
-#: Different texts in which a term must stand beside an identifier before the share counts.
+#: Different texts in which a term must come with an identifier before the share counts.
 MIN_TEXTS = 3
-#: Words on either side of an identifier that may reveal it.
-NEAR_WORDS = 4
-MIN_TERM_CHARS = 4
 BLANKS = r"[\x20\x09-\x0D]+"
 
 
@@ -90,36 +89,55 @@ def _term(word: Column) -> Column:
     return F.lower(F.btrim(word, F.lit(".,;:!?()[]{}\"'<>|*#$%&")))
 
 
-def _beside(found: DataFrame) -> DataFrame:
-    """(row_id, identifier, term): distinct words around each identifier of each text."""
-    each = found.where(F.size("spans") > 0).select("row_id", "text", F.explode("spans").alias("s"))
-    reach = 40 * NEAR_WORDS
-    start = F.greatest(F.col("s.start") - reach, F.lit(0))
-    before = F.substring("text", (start + 1).cast("int"), (F.col("s.start") - start).cast("int"))
-    after = F.substring("text", (F.col("s.end") + 1).cast("int"), F.lit(reach))
-    left = F.slice(F.reverse(F.split(before, BLANKS)), 1, NEAR_WORDS + 1)
-    words = F.concat(left, F.slice(F.split(after, BLANKS), 1, NEAR_WORDS + 1))
-    terms = F.array_distinct(F.filter(F.transform(words, _term), lambda t: (F.length(t) >= MIN_TERM_CHARS) & ~t.rlike("[0-9@]")))
-    return each.select("row_id", F.xxhash64("s.kind", "s.value").alias("identifier"), F.explode(terms).alias("term")).distinct()
+def _terms(text: Column) -> Column:
+    """The distinct terms of a text."""
+    return F.array_remove(F.array_distinct(F.transform(F.split(text, BLANKS), _term)), "")
+
+
+def _together(found: DataFrame) -> DataFrame:
+    """(identifier, n_holders, term, n_both) for terms that may reveal an identifier.
+
+    ``n_holders`` counts the different texts with the identifier, ``n_both`` those
+    that also use the term outside identifiers.  Identifiers in fewer than
+    MIN_TEXTS texts are left out, as no term can come with them often enough.
+    """
+    holders = found.where(F.size("spans") > 0)
+    held = holders.select("row_id", F.explode("spans").alias("s")).select("row_id", F.xxhash64("s.kind", "s.value").alias("identifier"))
+    held = stored(held.distinct(), "held-identifiers")
+    shared = held.groupBy("identifier").agg(F.count("*").alias("n_holders")).where(F.col("n_holders") >= MIN_TEXTS)
+    held = stored(held.join(shared, "identifier"), "shared-identifiers")
+    texts = holders.join(held.select("row_id").distinct(), "row_id", "left_semi")
+    texts = texts.select("row_id", _terms(_replaced(F.col("text"), F.col("spans"), lambda s: F.lit(" "))).alias("terms"))
+    texts = stored(texts.dropDuplicates(["row_id"]), "terms-with-identifiers")
+    both = texts.join(held, "row_id").select("identifier", "n_holders", F.explode("terms").alias("term"))
+    both = both.groupBy("identifier", "n_holders", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= MIN_TEXTS)
+    # These texts alone show that a common word reveals nothing, which spares counting it everywhere.
+    seen = texts.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n_seen"))
+    return both.join(seen, "term").where(F.col("n_both") >= MAX_DISCLOSURE * F.col("n_seen")).drop("n_seen")
 
 
 def revealing_terms(found: DataFrame) -> DataFrame:
     """Terms that reveal an identifier: (term, disclosure).
 
-    ``found`` has ``text``, ``row_id`` and ``spans``.  The disclosure of a term
-    is the number of different texts in which it stands beside one identifier,
-    divided by the number of different texts that use the term.
+    ``found`` has ``text``, ``row_id`` and ``spans``.  Of the different texts that
+    use a term, a share p holds the same identifier; of all texts, a share q does.
+    The disclosure is (p - q) / (1 - q): 1 if the identifier always comes with the
+    term, 0 if the term tells nothing, as with an address that stands in most texts.
     """
-    beside = _beside(found).groupBy("identifier", "term").agg(F.count("*").alias("n"))
-    suspects = stored(beside.groupBy("term").agg(F.max("n").alias("n_beside")).where(F.col("n_beside") >= MIN_TEXTS), "suspect-terms")
-    used = _terms_of(found).join(suspects.select("term"), "term").distinct().groupBy("term").agg(F.count("*").alias("n_texts"))
-    share = F.col("n_beside") / F.col("n_texts")
-    return suspects.join(used, "term").select("term", share.alias("disclosure")).where(F.col("disclosure") >= MAX_DISCLOSURE)
+    suspects = stored(_together(found), "suspect-terms")
+    # Stored, their size is known, and a small set of terms is sent to the texts instead of all texts' terms to it.
+    terms = stored(suspects.select("term").distinct(), "distinct-suspects")
+    used = _terms_of(found).join(terms, "term").distinct().groupBy("term").agg(F.count("*").alias("n_texts"))
+    n_all = found.select("row_id").distinct().count()
+    given, always = F.col("n_both") / F.col("n_texts"), F.col("n_holders") / F.lit(max(n_all, 1))
+    share = F.when(always < 1, (given - always) / (1 - always)).otherwise(0.0)
+    disclosed = suspects.join(used, "term").groupBy("term").agg(F.max(share).alias("disclosure"))
+    return disclosed.where(F.col("disclosure") >= MAX_DISCLOSURE)
 
 
 def _terms_of(found: DataFrame) -> DataFrame:
     """(row_id, term): the distinct terms of every row."""
-    return found.select("row_id", F.explode(F.array_distinct(F.transform(F.split("text", BLANKS), _term))).alias("term"))
+    return found.select("row_id", F.explode(_terms(F.col("text"))).alias("term"))
 
 
 def _term_spans(text: Column, terms: Column) -> Column:
@@ -155,20 +173,23 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return both.select("row.*", F.coalesce(added, "spans").alias("spans"))
 
 
-def sanitise(found: DataFrame, text_col: str = "text") -> DataFrame:
-    """Generalise identifiers to ``[kind]`` and remove revealing terms; takes :func:`find_personal_data`'s rows."""
-    text = F.col(text_col)
+def _replaced(text: Column, spans: Column, mask: Callable[[Column], Column]) -> Column:
+    """A text with ``mask(span)`` in place of each span; of overlapping spans the first is replaced."""
     begin = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
 
     def step(acc: Column, s: Column) -> Column:
         gap = F.substring(text, (acc["at"] + 1).cast("int"), F.greatest(s["start"] - acc["at"], F.lit(0)).cast("int"))
-        mask = F.when(s["kind"] == TERM, "").otherwise(F.concat(F.lit("["), s["kind"], F.lit("]")))
         new = s["start"] >= acc["at"]
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.when(new, F.concat(acc["text"], gap, mask)).otherwise(acc["text"]).alias("text"))
+        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.when(new, F.concat(acc["text"], gap, mask(s))).otherwise(acc["text"]).alias("text"))
 
     rest = lambda acc: F.concat(acc["text"], F.substring(text, (acc["at"] + 1).cast("int"), F.length(text)))
-    cleaned = F.when(F.size("spans") > 0, F.aggregate("spans", begin, step, rest)).otherwise(text)
-    return found.withColumn(text_col, cleaned)
+    return F.when(F.size(spans) > 0, F.aggregate(spans, begin, step, rest)).otherwise(text)
+
+
+def sanitise(found: DataFrame, text_col: str = "text") -> DataFrame:
+    """Generalise identifiers to ``[kind]`` and remove revealing terms; takes :func:`find_personal_data`'s rows."""
+    mask = lambda s: F.when(s["kind"] == TERM, "").otherwise(F.concat(F.lit("["), s["kind"], F.lit("]")))
+    return found.withColumn(text_col, _replaced(F.col(text_col), F.col("spans"), mask))
 
 
 def _joined(spans: Column) -> Column:
