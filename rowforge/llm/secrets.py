@@ -1,9 +1,9 @@
 """Secret scans: credential patterns, and random strings that a vocabulary encodes badly.
 
 Natural text and code names take few tokens for their length; keys and
-passwords are random and take many.  A long run of key characters with a low
-number of characters per token is reported unless it is a digest or an
-identifier of a known form.
+passwords are random and take many.  A long run of key characters, or a part of
+one, with a low number of characters per token is reported unless it is a digest
+or an identifier of a known form.
 """
 
 from __future__ import annotations
@@ -27,7 +27,10 @@ KINDS = ("assign", "access", "hex", "random")
 MIN_VALUE = 12
 
 #: Runs of key characters that are long enough to judge.
-RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+MIN_RUN = 20
+RUN = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_RUN},}}")
+#: What paths, names and assignments join with a key into one run.
+PART = re.compile(r"[^/=_-]+")
 #: Random letters and digits take about 1.5 characters per token, words and names over 2.
 MAX_CHARS_PER_TOKEN = 1.9
 #: MD5, SHA-1, SHA-2 digests in hexadecimal, and UUIDs.
@@ -40,20 +43,51 @@ MASK = "[secret]"
 _SPANS = "array<struct<kind:string,start:long,end:long>>"
 
 
+def _random_parts(run: str, tokenizer) -> list[tuple[int, int]]:
+    """Spans of neighbouring parts of a run that together take many tokens for their length.
+
+    A part scores by its tokens above what MAX_CHARS_PER_TOKEN allows; the spans
+    are those whose sum no longer or shorter span around them exceeds.
+    """
+    done, spans, total = [], [], 0.0  # each span: start, end, sum before it, sum after it
+    for m in PART.finditer(run):
+        before = total
+        total += MAX_CHARS_PER_TOKEN * len(tokenizer.encode_ordinary(m[0])) - len(m[0])
+        if total < before:
+            continue
+        start = m.start()
+        while True:
+            k = next((k for k in range(len(spans) - 1, -1, -1) if spans[k][2] < before), None)
+            if k is None:
+                done += spans
+                spans = []
+                break
+            if spans[k][3] >= total:
+                break
+            start, _, before, _ = spans[k]
+            del spans[k:]
+        spans.append((start, m.end(), before, total))
+    return [(start, end) for start, end, *_ in done + spans]
+
+
+def _random_spans(run: str, tokenizer) -> list[tuple[int, int]]:
+    """The whole run if it looks random, else those of its parts that do."""
+    random = lambda part: len(part) <= MAX_CHARS_PER_TOKEN * len(tokenizer.encode_ordinary(part))
+    spans = [(0, len(run))] if KNOWN.fullmatch(run) or random(run) else _random_parts(run, tokenizer)
+    judged = lambda part: len(part) >= MIN_RUN and re.search("[A-Za-z]", part) and not KNOWN.fullmatch(part)
+    return [(start, end) for start, end in spans if judged(run[start:end])]
+
+
 def find_secrets(text: str, tokenizer) -> list[tuple[str, int, int]]:
     """All (kind, start, end) in a text, by start and then kind; offsets count code points."""
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_VALUE]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    patterns = sorted(found)
-    for m in RUN.finditer(text):
-        run = m[0]
-        if not (re.search("[0-9]", run) and re.search("[A-Za-z]", run)) or KNOWN.fullmatch(run):
-            continue
-        if any(start < m.end() and m.start() < end for start, _, end in patterns):
-            continue
-        if len(run) <= MAX_CHARS_PER_TOKEN * len(tokenizer.encode_ordinary(run)):
-            found.append((m.start(), 3, m.end()))
+    at = 0
+    for begin, _, end in [*sorted(found), (len(text), 0, len(text))]:
+        for m in RUN.finditer(text, at, max(at, begin)):  # between the patterns' matches
+            found += [(m.start() + a, 3, m.start() + b) for a, b in _random_spans(m[0], tokenizer)]
+        at = max(at, end)
     return [(KINDS[kind], start, end) for start, kind, end in sorted(found)]
 
 
@@ -61,8 +95,8 @@ def secret_spans(text: str | Column = "text", ranks_path: str | None = None) ->
     """Spans of secrets in a text column, each with kind, start and end (exclusive).
 
     Kinds: ``assign`` (a credential word given a value), ``access`` (cloud
-    access key ids), ``hex`` (long hexadecimal runs) and ``random`` (runs that
-    the vocabulary encodes badly and no pattern covers).  A null or empty text
+    access key ids), ``hex`` (long hexadecimal runs) and ``random`` (runs, or parts
+    of them, that the vocabulary encodes badly and no pattern covers).  A null or empty text
     has none.
     """
     ranks = read_ranks(ranks_path)
