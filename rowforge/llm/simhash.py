@@ -185,27 +185,41 @@ def near_duplicate_groups(
         docs.select(F.col(id_col).alias(id_col), fingerprint_column(text_col, words).alias("fp")), "fingerprints"
     )
     distinct = stored(prints.groupBy("fp").agg(F.min(id_col).alias("first_id")), "distinct-fingerprints")
-    roots = component_roots(fingerprint_links(distinct.select("fp"), radius))
-    rooted = distinct.join(roots.toDF("fp", "root"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    rooted = _rooted(distinct, radius)
     names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     labels = rooted.join(names, "root").select("fp", "component_id")
     return prints.join(labels, "fp").select(id_col, F.col("fp").alias("fingerprint"), "component_id")
 
 
+def _rooted(distinct: DataFrame, radius: int) -> DataFrame:
+    """Add ``root``, one fingerprint that names the component, to rows with distinct fingerprints ``fp``."""
+    roots = component_roots(fingerprint_links(distinct.select("fp"), radius))
+    return distinct.join(roots.toDF("fp", "root"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+
+
 def keep_one_per_group(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     words: int = SHINGLE_WORDS, radius: int = MAX_BITS,
 ) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group, all columns unchanged.
 
-    Of repeated rows with that id one stays; rows without an id share one.
+    A row goes only if its own text is a near copy of one that stays, whatever
+    other rows share its id.  Rows without an id stay only in groups where no
+    row has one.  Of rows with the same id and group one stays.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, words, radius)
-    losers = groups.where(~F.col(id_col).eqNullSafe(F.col("component_id"))).select(
-        id_or_lowest(id_col).alias("_lost")
-    )
-    left = docs.join(losers.distinct(), id_or_lowest(id_col) == F.col("_lost"), "left_anti")
-    return left.dropDuplicates([id_col])
+    # A row is known by its id and its text; equal pairs have equal fingerprints.
+    text = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+    key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), text.alias("text"))
+    prints = stored(docs.select(key.alias("key"), fingerprint_column(text_col, words).alias("fp")), "fingerprints")
+    distinct = stored(prints.groupBy("fp").agg(F.min("key").alias("least")), "distinct-fingerprints")
+    rooted = _rooted(distinct, radius)
+    first = rooted.groupBy("root").agg(F.min("least").alias("first"))
+    labels = rooted.join(first, "root").select("fp", "first")
+    losers = prints.join(labels, "fp").where(F.col("key") != F.col("first"))
+    lost = losers.select(id_or_lowest("key.id").alias("_id"), F.col("key.text").alias("_text")).distinct()
+    own = (id_or_lowest(id_col) == F.col("_id")) & (F.col("_copy") == F.col("_text"))
+    left = docs.withColumn("_copy", text).join(lost, own, "left_anti")
+    return left.dropDuplicates([id_col, "_copy"]).drop("_copy")
 
 
 def documents_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
