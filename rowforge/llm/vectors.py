@@ -155,11 +155,12 @@ def nearest_neighbours(
     Exact: every query meets every vector, in blocks.  Ties go to the smaller
     id.  A query does not find rows with its own id.  Rows with a null id or an
     unusable vector (see :func:`usable`) take no part, and only vectors of equal
-    length meet.  If there are fewer than ``k`` candidates, all are returned.
+    length meet.  Repeated rows count once.  If there are fewer than ``k``
+    candidates, all are returned.
     """
     ready = lambda df: df.where(F.col(id_col).isNotNull() & usable(vector_col)).select(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<float>").alias("vector")
-    )
+    ).distinct()  # copies would take the places of other neighbours
     blocks = stored(_blocks(ready(vectors), BLOCK_ROWS), "vector-blocks")
     groups = blocks.count() // BLOCKS_PER_GROUP + 1
     asked = stored(_blocks(ready(queries), QUERY_ROWS), "query-blocks").select(
