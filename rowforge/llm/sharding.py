@@ -61,7 +61,9 @@ def shuffled_shards(
     before = Window.partitionBy("_shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     sizes = rows.groupBy("_shard", "_bucket").agg(F.count("*").alias("_n"))
     offsets = sizes.select("_shard", "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    placed = rows.join(offsets, ["_shard", "_bucket"])
+    # Stored, this table of one row per bucket has a known size: Spark then broadcasts it
+    # while it is small, and the texts need no second shuffle.
+    placed = rows.join(stored(offsets, "bucket-offsets"), ["_shard", "_bucket"])
     return placed.select("_row.*", F.col("_shard").alias("shard"), (F.col("_offset") + F.col("_place")).alias("slot"))
 
 
