@@ -57,8 +57,8 @@ def learn_languages(
     common = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
     learned: dict[str, list[bytes]] = {row.lang: [] for row in common}
     chosen = rows.where(F.col("lang").isin(list(learned))).groupBy("lang", "bin").agg(F.min("mark").alias("mark"))
-    samples = (
-        rows.join(chosen.select("lang", "mark"), ["lang", "mark"])
+    samples = (  # at most max_languages * sample_texts marks are broadcast
+        rows.join(F.broadcast(chosen.select("lang", "mark")), ["lang", "mark"])
         .select("lang", "mark", F.substring("text", 1, sample_chars).alias("text")).dropDuplicates(["lang", "mark"])
     )
     for row in samples.orderBy("lang", "mark").collect():
