@@ -33,7 +33,7 @@ from rowforge.llm.vocabulary import encoding, read_ranks
 from rowforge.session import read_table
 
 #: Characters of text whose tokens are stored and aligned together.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
 #: Different id pairs in one shard of the counts.
 SHARD_PAIRS = 500_000
 #: Pairs that one task looks up in a shard, and count vectors added in one task.
