@@ -109,10 +109,10 @@ DEFAULT_RECOMMEND_USERS = (1, 2, 987654321987)
 
 
 def als_top10_recommendations(
-    spark: SparkSession, base_dir: str, users: Sequence[int] = DEFAULT_RECOMMEND_USERS, k: int = 10
+    spark: SparkSession, base_dir: str, users: Sequence[int] = DEFAULT_RECOMMEND_USERS, k: int = 10, clean: DataFrame | None = None
 ) -> DataFrame:
     """Ten titled recommendations for each requested user the model knows."""
-    fm = als_fit(effective_ratings(spark, base_dir))
+    fm = als_fit(effective_ratings(spark, base_dir, clean))
     schema = StructType([StructField("user_id", LongType(), False)])
     wanted = spark.createDataFrame([(int(u),) for u in users], schema)
     recs = als_recommend(fm, k, wanted)
@@ -120,9 +120,9 @@ def als_top10_recommendations(
     return titled.select("user_id", "rank", "movie_id", "title", "score")
 
 
-def als_recommend_all_users(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+def als_recommend_all_users(spark: SparkSession, base_dir: str, k: int = 10, clean: DataFrame | None = None) -> DataFrame:
     """Top ``k`` movies for every user of one factorisation model, written as a Parquet table."""
-    fm = als_fit(effective_ratings(spark, base_dir))
+    fm = als_fit(effective_ratings(spark, base_dir, clean))
     recs = als_recommend(fm, k)
     return write_table(recs, fresh_dir(spark, "recommendations"), sort_within=["user_id", "rank"])
 

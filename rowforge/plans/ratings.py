@@ -62,8 +62,13 @@ def effective_ratings_of(raw: DataFrame) -> DataFrame:
     )
 
 
-def effective_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return effective_ratings_of(raw_ratings(spark, base_dir))
+def effective_ratings(spark: SparkSession, base_dir: str, clean: DataFrame | None = None) -> DataFrame:
+    """The effective ratings of the rating log, or ``clean`` if the caller has them already.
+
+    Every job over effective ratings passes its own ``clean`` on, so the table
+    that :func:`ratings_deduplicated` writes can serve all of them.
+    """
+    return effective_ratings_of(raw_ratings(spark, base_dir)) if clean is None else clean
 
 
 def _titles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,9 +99,9 @@ def ratings_deduplicated(spark: SparkSession, base_dir: str) -> DataFrame:
 RATINGS_DEDUPLICATED_SQL = "WITH " + EFFECTIVE_RATINGS_CTE + "SELECT * FROM e"
 
 
-def ratings_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+def ratings_histogram(spark: SparkSession, base_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """How many effective ratings hold each rating value, in value order."""
-    e = effective_ratings(spark, base_dir)
+    e = effective_ratings(spark, base_dir, clean)
     return e.groupBy("rating").agg(F.count(F.lit(1)).alias("n_ratings")).orderBy("rating")
 
 
@@ -122,9 +127,9 @@ SELECT rating, count(*) AS n_rows FROM movie_ratings GROUP BY rating ORDER BY ra
 """
 
 
-def popular_movies_top10(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+def popular_movies_top10(spark: SparkSession, base_dir: str, k: int = 10, clean: DataFrame | None = None) -> DataFrame:
     """The ``k`` movies with the most effective ratings, ties to the smaller id."""
-    ranked = top_k_by_count(effective_ratings(spark, base_dir), "movie_id", k, "n_ratings")
+    ranked = top_k_by_count(effective_ratings(spark, base_dir, clean), "movie_id", k, "n_ratings")
     return ranked.select(F.col("rank").cast("int"), "movie_id", "n_ratings")
 
 
@@ -137,12 +142,12 @@ FROM c ORDER BY n_ratings DESC, movie_id LIMIT 10"""
 )
 
 
-def popular_movies_named(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+def popular_movies_named(spark: SparkSession, base_dir: str, k: int = 10, clean: DataFrame | None = None) -> DataFrame:
     """The ``k`` most-rated movies with their stored titles (null when unknown).
 
     Titles are attached after the limit, so only ``k`` rows meet the dimension.
     """
-    named = top_k_named(effective_ratings(spark, base_dir), _titles(spark, base_dir), "movie_id", "title", k, "n_ratings")
+    named = top_k_named(effective_ratings(spark, base_dir, clean), _titles(spark, base_dir), "movie_id", "title", k, "n_ratings")
     return named.select(F.col("rank").cast("int"), "movie_id", "title", "n_ratings")
 
 
@@ -236,9 +241,9 @@ def _movie_stats(e: DataFrame) -> DataFrame:
     )
 
 
-def movie_rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+def movie_rating_summary(spark: SparkSession, base_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Per rated movie: effective rating count, mean rating and title (null when unknown)."""
-    stats = _movie_stats(effective_ratings(spark, base_dir))
+    stats = _movie_stats(effective_ratings(spark, base_dir, clean))
     out = join_broadcast_lookup(stats, _titles(spark, base_dir), "movie_id", "title")
     return out.select("movie_id", "title", "n_ratings", "avg_rating")
 
@@ -252,10 +257,10 @@ LEFT JOIN movies m ON m.movie_id = s.movie_id"""
 
 
 def top_rated_movies_min_support(
-    spark: SparkSession, base_dir: str, min_ratings: int = 100, k: int = 10
+    spark: SparkSession, base_dir: str, min_ratings: int = 100, k: int = 10, clean: DataFrame | None = None
 ) -> DataFrame:
     """Best mean rating among movies with at least ``min_ratings`` effective ratings."""
-    stats = _movie_stats(effective_ratings(spark, base_dir)).where(F.col("n_ratings") >= min_ratings)
+    stats = _movie_stats(effective_ratings(spark, base_dir, clean)).where(F.col("n_ratings") >= min_ratings)
     top = top_k(stats, [F.desc("avg_rating"), F.desc("n_ratings"), F.asc("movie_id")], k)
     titled = top.join(_titles(spark, base_dir), "movie_id", "left")
     return titled.select(F.col("rank").cast("int"), "movie_id", "title", "n_ratings", "avg_rating")
@@ -273,14 +278,14 @@ FROM t LEFT JOIN movies m ON m.movie_id = t.movie_id"""
 )
 
 
-def genre_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
+def genre_popularity(spark: SparkSession, base_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Ratings and mean rating per genre; a rating counts once for each genre flagged on its movie.
 
     Ratings are first reduced to one (count, sum) per movie, so the join to
     the movie-genre table handles one row per movie however hot the movie.
     All genres appear, with a null mean when nothing is rated.
     """
-    per_movie = effective_ratings(spark, base_dir).groupBy("movie_id").agg(
+    per_movie = effective_ratings(spark, base_dir, clean).groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
     )
     movie_genres = (
@@ -318,9 +323,9 @@ GROUP BY g.genre_id, g.genre_name"""
 )
 
 
-def user_rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+def user_rating_summary(spark: SparkSession, base_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Per user: effective rating count, mean, and first and last rating time (UTC instants)."""
-    e = effective_ratings(spark, base_dir)
+    e = effective_ratings(spark, base_dir, clean)
     return e.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_ratings"),
         F.avg("rating").alias("avg_rating"),
@@ -345,9 +350,9 @@ def utc_month(epoch_seconds: str) -> F.Column:
     return F.date_format(F.date_from_unix_date(day), "yyyy-MM")
 
 
-def monthly_rating_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def monthly_rating_counts(spark: SparkSession, base_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Effective ratings and distinct active users per UTC calendar month."""
-    e = effective_ratings(spark, base_dir).withColumn("month", utc_month("rated_at"))
+    e = effective_ratings(spark, base_dir, clean).withColumn("month", utc_month("rated_at"))
     return e.groupBy("month").agg(
         F.count(F.lit(1)).alias("n_ratings"), F.countDistinct("user_id").alias("n_users")
     )
@@ -367,16 +372,16 @@ def distinct_raters_per_movie_approx(spark: SparkSession, base_dir: str) -> Data
     return approx_distinct_by_key(raw, "movie_id", "user_id", "approx_users")
 
 
-def movie_rating_median_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+def movie_rating_median_approx(spark: SparkSession, base_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Approximate median effective rating per movie, rank error well under 1%."""
-    e = effective_ratings(spark, base_dir)
+    e = effective_ratings(spark, base_dir, clean)
     med = approx_median_by_key(e, "movie_id", "rating", "median_rating", accuracy=10_000)
     return med.select("movie_id", F.col("n").alias("n_ratings"), F.col("median_rating").cast("int"))
 
 
-def ratings_kfold_split(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+def ratings_kfold_split(spark: SparkSession, base_dir: str, k: int = 5, clean: DataFrame | None = None) -> DataFrame:
     """Five contiguous folds of the effective ratings in (rated_at, user_id, movie_id) order."""
-    e = effective_ratings(spark, base_dir)
+    e = effective_ratings(spark, base_dir, clean)
     return kfold_split(e, ["rated_at", "user_id", "movie_id"], k=k).select(*RATING_COLUMNS, "fold")
 
 
@@ -390,10 +395,10 @@ FROM e"""
 
 
 def ratings_holdout_per_user(
-    spark: SparkSession, base_dir: str, start: int = 1, stop: int = 10, max_test: int = 0
+    spark: SparkSession, base_dir: str, start: int = 1, stop: int = 10, max_test: int = 0, clean: DataFrame | None = None
 ) -> DataFrame:
     """Each user's ratings ``start``..``stop`` in (rated_at, movie_id) order are 'test', the rest 'train'."""
-    e = effective_ratings(spark, base_dir)
+    e = effective_ratings(spark, base_dir, clean)
     out = holdout_per_key(
         e,
         key="user_id",
@@ -416,9 +421,9 @@ FROM e"""
 )
 
 
-def ratings_train_test_split(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+def ratings_train_test_split(spark: SparkSession, base_dir: str, seed: int = 42, clean: DataFrame | None = None) -> DataFrame:
     """Reproducible half split keyed by md5 of 'user_id:movie_id:seed'."""
-    e = effective_ratings(spark, base_dir)
+    e = effective_ratings(spark, base_dir, clean)
     return keyed_split(e, ["user_id", "movie_id"], seed=seed).select(*RATING_COLUMNS, "split")
 
 

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowforge.operators.itemsets import frequent_groups, rules_within_groups
 from rowforge.operators.ranking import top_k, top_k_per_group
 from rowforge.operators.similarity import item_similarity, neighbours_of, symmetric_pairs
 from rowforge.plans.ratings import EFFECTIVE_RATINGS_CTE, effective_ratings, effective_ratings_of, movies, raw_ratings
-from rowforge.session import fresh_dir
+from rowforge.session import fresh_dir, reliable_checkpoint
 from rowforge.sources.files import scan_delimited, sink_delimited_text, write_table
 
 PAIR_SCHEMA = "movie_1 BIGINT, movie_2 BIGINT, score DOUBLE, n_pairs BIGINT"
@@ -27,13 +28,13 @@ def pair_table(e: DataFrame) -> DataFrame:
     )
 
 
-def movie_similarities_all_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+def movie_similarities_all_pairs(spark: SparkSession, base_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Every co-rated movie pair with score and support, kept as a Parquet table.
 
     The table is sorted within files by ``movie_1`` so that later lookups of
     one movie skip most row groups.
     """
-    pairs = pair_table(effective_ratings(spark, base_dir))
+    pairs = pair_table(effective_ratings(spark, base_dir, clean))
     return write_table(pairs, fresh_dir(spark, "movie-pairs"), sort_within=["movie_1", "movie_2"])
 
 
@@ -113,6 +114,7 @@ def movie_similarities_export(
     min_score: float = 0.97,
     min_pairs: int = 1000,
     k: int = 10,
+    clean: DataFrame | None = None,
 ) -> DataFrame:
     """Batch export: write every pair as delimited text, then report ``movie``'s best neighbours.
 
@@ -120,7 +122,7 @@ def movie_similarities_export(
     export round-trips; the pairs are computed once.
     """
     out_dir = fresh_dir(spark, "movie-pairs-text")
-    sink_delimited_text(pair_table(effective_ratings(spark, base_dir)), out_dir, sep=",")
+    sink_delimited_text(pair_table(effective_ratings(spark, base_dir, clean)), out_dir, sep=",")
     written = scan_delimited(spark, out_dir, PAIR_SCHEMA, sep=",")
     near = symmetric_pairs(written, "movie_1", "movie_2").where(F.col("item") == F.lit(movie))
     cands = near.select(F.col("neighbour").alias("movie_id"), "score", "n_pairs").where(
@@ -148,34 +150,42 @@ def movie_similarities_export_low_support(spark: SparkSession, base_dir: str) ->
 MOVIE_SIMILARITIES_EXPORT_LOW_SUPPORT_SQL = _neighbours_sql(1, 0.9, 50, 10)
 
 
-def similar_movies_for_all(
-    spark: SparkSession,
-    base_dir: str,
-    min_pairs: int = 50,
-    k: int = 10,
-    pairs: DataFrame | None = None,
-) -> DataFrame:
-    """Top ``k`` neighbours of every movie (support above ``min_pairs``), as a Parquet serving table.
+def nearest_movies(pairs: DataFrame, min_pairs: int = 50, k: int = 10) -> DataFrame:
+    """Top ``k`` neighbours of every movie with support above ``min_pairs``.
 
     Pairs are mirrored so each movie sees all its neighbours, filtered by
-    support, and cut to ``k`` per movie with a map-side group limit.  Pass
-    the table written by :func:`movie_similarities_all_pairs` as ``pairs`` to
-    reuse it instead of computing the pairs again.
+    support, and cut to ``k`` per movie with a map-side group limit.
     """
-    if pairs is None:
-        pairs = pair_table(effective_ratings(spark, base_dir))
     both = symmetric_pairs(pairs, "movie_1", "movie_2").where(F.col("n_pairs") > min_pairs)
     ranked = top_k_per_group(
         both, ["item"], [F.desc(F.round("score", 6)), F.desc("n_pairs"), F.desc("neighbour")], k
     )
-    out = ranked.select(
+    return ranked.select(
         F.col("item").alias("movie_id"),
         F.col("rank").cast("int"),
         F.col("neighbour").alias("neighbour_id"),
         "score",
         "n_pairs",
     )
-    return write_table(out, fresh_dir(spark, "similar-movies"), sort_within=["movie_id", "rank"])
+
+
+def similar_movies_for_all(
+    spark: SparkSession,
+    base_dir: str,
+    min_pairs: int = 50,
+    k: int = 10,
+    pairs: DataFrame | None = None,
+    clean: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`nearest_movies` as a Parquet serving table.
+
+    Pass the table written by :func:`movie_similarities_all_pairs` as ``pairs`` to
+    reuse it instead of computing the pairs again.
+    """
+    if pairs is None:
+        pairs = pair_table(effective_ratings(spark, base_dir, clean))
+    near = nearest_movies(pairs, min_pairs, k)
+    return write_table(near, fresh_dir(spark, "similar-movies"), sort_within=["movie_id", "rank"])
 
 
 SIMILAR_MOVIES_FOR_ALL_SQL = PAIR_SUMS_SQL + """, b AS (
@@ -188,3 +198,17 @@ r AS (SELECT movie_id,
              neighbour_id, score, n_pairs
       FROM b WHERE n_pairs > 50)
 SELECT movie_id, rank, neighbour_id, score, n_pairs FROM r WHERE rank <= 10"""
+
+
+
+def movies_seen_together(spark: SparkSession, base_dir: str, one_in: int = 50, clean: DataFrame | None = None) -> DataFrame:
+    """Groups of movies, of any size, that at least one user in ``one_in`` has rated all of, as rules.
+
+    ``confidence`` is the share of those who rated ``if_movies`` that also rated
+    ``then_movie``; ``lift`` compares it with the share among all users.
+    """
+    rated = reliable_checkpoint(effective_ratings(spark, base_dir, clean).select("user_id", "movie_id"))
+    rules = rules_within_groups(*frequent_groups(rated, "user_id", "movie_id", one_in))
+    return rules.select(
+        F.col("if_items").alias("if_movies"), F.col("then_item").alias("then_movie"), F.col("n").alias("n_users"), "confidence", "lift"
+    )

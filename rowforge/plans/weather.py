@@ -7,7 +7,7 @@ decimal arithmetic, so '-3.10F' never becomes '-3.09F' through binary error.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowforge.functions.measures import format_measure, tenths_c_to_f
@@ -121,3 +121,32 @@ SELECT station_id, obs_date, measure_type, CAST(round(value * 0.18 + 32, 2) AS D
        printf('%.2fF', round(value * 0.18 + 32, 2)) AS text
 FROM weather_readings WHERE measure_type IN ('TMIN', 'TMAX') AND value IS NOT NULL
 """
+
+
+def temperature_seven_day_mean(spark: SparkSession, base_dir: str, days: int = 7) -> DataFrame:
+    """Each station's daily high with the mean of the highs of the last ``days`` calendar days.
+
+    The days are counted on the calendar, not in rows: missing days are left out,
+    and ``n_days`` tells how many the mean covers.  A date's high is its greatest
+    reading; dates that don't exist are dropped.
+    """
+    highs = (
+        readings(spark, base_dir).where((F.col("measure_type") == "TMAX") & F.col("value").isNotNull())
+        .groupBy("station_id", "obs_date").agg(F.max("value").cast("int").alias("high_tenths"))
+    )
+    date = F.try_to_date(F.lpad(F.col("obs_date").cast("string"), 8, "0"), "yyyyMMdd")
+    dated = highs.withColumn("_day", F.unix_date(date)).where("_day is not null")
+    last_days = Window.partitionBy("station_id").orderBy("_day").rangeBetween(1 - days, 0)
+    return dated.select(
+        "station_id", "obs_date", "high_tenths", F.avg("high_tenths").over(last_days).alias("mean_tenths"),
+        F.count("high_tenths").over(last_days).cast("int").alias("n_days"),
+    )
+
+
+TEMPERATURE_SEVEN_DAY_MEAN_SQL = """
+WITH h AS (SELECT station_id, obs_date, max(value) AS high_tenths,
+                  CAST(try_strptime(CAST(obs_date AS VARCHAR), '%Y%m%d') AS DATE) AS day
+           FROM weather_readings WHERE measure_type = 'TMAX' AND value IS NOT NULL GROUP BY station_id, obs_date)
+SELECT station_id, obs_date, high_tenths, avg(high_tenths) OVER w AS mean_tenths, CAST(count(*) OVER w AS INTEGER) AS n_days
+FROM h WHERE day IS NOT NULL
+WINDOW w AS (PARTITION BY station_id ORDER BY day RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)"""

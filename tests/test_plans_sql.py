@@ -9,7 +9,7 @@ import pytest
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows
 
-MODULES = ["ratings", "similarity", "heroes", "books", "weather", "spend", "people", "logs", "models", "pages"]
+MODULES = ["ratings", "similarity", "heroes", "books", "weather", "spend", "people", "logs", "models", "pages", "site"]
 # Jobs whose SQL constant is named for what it computes rather than after the function.
 RENAMED = {("logs", "PARSE_ACCESS_LOG_SQL"): "parse_access_log_lines"}
 
