@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowforge.llm.tables import stored
+from rowforge.llm.tables import others, stored
 from rowforge.session import read_table
 
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
@@ -31,6 +31,8 @@ TERM = "term"
 MAX_DISCLOSURE = 0.5
 #: Different texts in which a term must come with an identifier before the share counts.
 MIN_TEXTS = 3
+#: Matches or words of a text that are worked through together.
+CHUNK = 256
 BLANKS = r"[\x20\x09-\x0D]+"
 
 
@@ -45,6 +47,35 @@ def _valid(kind: str, hit: Column) -> Column:
     return F.lit(True)
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing ``value`` once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _in_chunks(items: Column, after: Callable[[Column, Column], Column], fold: Callable[[Column, Column], Column]) -> Column:
+    """Array of ``fold(chunk, at)`` over chunks of an array, and once more with a null chunk at the end.
+
+    ``after(at, chunk)`` leads the offset ``at`` over a chunk.  An array or text that
+    grows with each item is copied each time; in chunks it stays short, so the work
+    grows with the number of items and not with its square.
+    """
+    last = F.floor(F.greatest(F.size(items) - 1, F.lit(0)) / CHUNK).cast("int")
+    cut = lambda items: F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(items, i * CHUNK + 1, CHUNK))
+    first = F.array(F.lit(0).cast("long"))
+    starts = lambda chunks: F.aggregate(chunks, first, lambda at, chunk: F.concat(at, F.array(after(F.element_at(at, -1), chunk))))
+    return _bound(_bound(items, cut), lambda chunks: F.zip_with(chunks, starts(chunks), fold))
+
+
+def _spans_of(pieces: Column, length: Callable[[Column], Column], step: Callable[[Column, Column], Column]) -> Column:
+    """The spans that ``step`` finds in the pieces of a text, which have a ``length`` each."""
+    none = F.array().cast(_FOUND)
+    after = lambda at, chunk: F.aggregate(chunk, at, lambda total, piece: total + length(piece))
+    fold = lambda chunk, at: F.coalesce(
+        F.aggregate(chunk, F.struct(at.alias("at"), none.alias("found")), step, lambda acc: acc["found"]), none
+    )
+    return F.flatten(_in_chunks(pieces, after, fold))
+
+
 def _matches(text: Column, kind: str) -> Column:
     """Array of (start, kind_no, kind, end, value) of one kind, invalid matches left out.
 
@@ -54,7 +85,7 @@ def _matches(text: Column, kind: str) -> Column:
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pieces = F.zip_with(F.split(text, pattern), hits, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
     number = list(PATTERNS).index(kind)
-    begin = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(_FOUND).alias("found"))
+    length = lambda piece: F.length(piece["gap"]) + F.coalesce(F.length(piece["hit"]), F.lit(0))
 
     def step(acc: Column, piece: Column) -> Column:
         start = acc["at"] + F.length(piece["gap"])
@@ -65,7 +96,7 @@ def _matches(text: Column, kind: str) -> Column:
         valid = piece["hit"].isNotNull() & _valid(kind, piece["hit"])
         return F.struct(end.alias("at"), F.when(valid, F.concat(acc["found"], F.array(span))).otherwise(acc["found"]).alias("found"))
 
-    return F.aggregate(pieces, begin, step, lambda acc: acc["found"])
+    return _spans_of(pieces, length, step)
 
 
 _FOUND = "array<struct<start:bigint,kind_no:int,kind:string,end:bigint,value:string>>"
@@ -144,7 +175,7 @@ def _term_spans(text: Column, terms: Column) -> Column:
     """Spans of the words of a text whose compared form is in ``terms``."""
     blanks = F.regexp_extract_all(text, F.lit(BLANKS), F.lit(0))
     words = F.zip_with(F.split(text, BLANKS), blanks, lambda w, b: F.struct(w.alias("word"), b.alias("blank")))
-    begin = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(_FOUND).alias("found"))
+    length = lambda piece: F.length(piece["word"]) + F.coalesce(F.length(piece["blank"]), F.lit(0))
 
     def step(acc: Column, piece: Column) -> Column:
         end = acc["at"] + F.length(piece["word"])
@@ -152,15 +183,15 @@ def _term_spans(text: Column, terms: Column) -> Column:
         more = F.when(F.array_contains(terms, _term(piece["word"])), F.concat(acc["found"], F.array(span))).otherwise(acc["found"])
         return F.struct((end + F.coalesce(F.length(piece["blank"]), F.lit(0))).alias("at"), more.alias("found"))
 
-    return F.aggregate(words, begin, step, lambda acc: acc["found"])
+    return _spans_of(words, length, step)
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with ``spans``: direct identifiers and the terms that reveal them.
 
     Each span has start, kind_no, kind, end and value; offsets count code
-    points.  All rows and columns stay, repeated rows too; a null text has no
-    spans.
+    points.  All rows and columns stay, repeated rows too, but for a column
+    ``spans`` that the input has already; a null text has no spans.
     """
     text = F.coalesce(F.col("row")[text_col], F.lit(""))
     rows = docs.select(F.struct(*docs.columns).alias("row"))
@@ -170,20 +201,28 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     held = _terms_of(found).join(terms, "term").groupBy("row_id").agg(F.collect_set("term").alias("terms"))
     both = found.join(held, "row_id", "left")
     added = F.when(F.col("terms").isNotNull(), F.array_sort(F.concat("spans", _term_spans(F.col("text"), F.col("terms")))))
-    return both.select("row.*", F.coalesce(added, "spans").alias("spans"))
+    kept = (F.col("row")[column].alias(column) for column in others(docs, "spans"))
+    return both.select(*kept, F.coalesce(added, "spans").alias("spans"))
 
 
 def _replaced(text: Column, spans: Column, mask: Callable[[Column], Column]) -> Column:
     """A text with ``mask(span)`` in place of each span; of overlapping spans the first is replaced."""
-    begin = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
+    after = lambda at, chunk: F.aggregate(chunk, at, lambda end, s: F.greatest(end, s["end"]))
+    part = lambda text, start, length: F.substring(text, (start + 1).cast("int"), length.cast("int"))
+
+    def fold(chunk: Column, base: Column) -> Column:
+        def replaced(own: Column) -> Column:
+            def step(acc: Column, s: Column) -> Column:
+                gap = part(own, acc["at"] - base, F.greatest(s["start"] - acc["at"], F.lit(0)))
+                more = F.when(s["start"] >= acc["at"], F.concat(acc["text"], gap, mask(s))).otherwise(acc["text"])
+                return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), more.alias("text"))
+
+            return F.aggregate(chunk, F.struct(base.alias("at"), F.lit("").alias("text")), step, lambda acc: acc["text"])
 
-    def step(acc: Column, s: Column) -> Column:
-        gap = F.substring(text, (acc["at"] + 1).cast("int"), F.greatest(s["start"] - acc["at"], F.lit(0)).cast("int"))
-        new = s["start"] >= acc["at"]
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.when(new, F.concat(acc["text"], gap, mask(s))).otherwise(acc["text"]).alias("text"))
+        rest = part(text, base, F.length(text))
+        return F.when(chunk.isNull(), rest).otherwise(_bound(part(text, base, after(base, chunk) - base), replaced))
 
-    rest = lambda acc: F.concat(acc["text"], F.substring(text, (acc["at"] + 1).cast("int"), F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, begin, step, rest)).otherwise(text)
+    return F.when(F.size(spans) > 0, F.array_join(_in_chunks(spans, after, fold), "")).otherwise(text)
 
 
 def sanitise(found: DataFrame, text_col: str = "text") -> DataFrame:
