@@ -21,8 +21,11 @@ from rowforge.session import read_table
 NEIGHBOURS = 20
 QUERY_ROWS = 1024
 BLOCK_ROWS = 4096
-#: Candidate blocks that one group of tasks works through for every query.
-BLOCKS_PER_GROUP = 64
+#: Blocks of candidates and of queries that meet in one task at most, and the number
+#: of tasks below which candidates are dealt more finely.
+BLOCKS_PER_TASK = 64
+QUERY_BLOCKS_PER_TASK = 16
+MIN_TASKS = 48
 #: Pairs recomputed at once in double precision.
 PAIRS = 100_000
 
@@ -162,13 +165,21 @@ def nearest_neighbours(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<float>").alias("vector")
     ).distinct()  # copies would take the places of other neighbours
     blocks = stored(_blocks(ready(vectors), BLOCK_ROWS), "vector-blocks")
-    groups = blocks.count() // BLOCKS_PER_GROUP + 1
-    asked = stored(_blocks(ready(queries), QUERY_ROWS), "query-blocks").select(
-        "dims", F.col("part").alias("q_part"), F.col("number").alias("q_number"), F.col("ids").alias("q_ids"),
-        F.col("vectors").alias("q_vectors"), F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("grp"),
+    tiles = stored(_blocks(ready(queries), QUERY_ROWS), "query-blocks")
+    n_blocks = max(blocks.count(), 1)
+    rows = tiles.count() // QUERY_BLOCKS_PER_TASK + 1
+    columns = max(n_blocks // BLOCKS_PER_TASK + 1, min(n_blocks, MIN_TASKS // rows))
+    # Every cell of this grid is one task: some blocks of queries times some of candidates.
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    dealt = lambda n: F.pmod(F.xxhash64("part", "number"), F.lit(n)).cast("int")
+    asked = tiles.select(
+        "dims", dealt(rows).alias("row"), every(columns).alias("grp"), F.col("part").alias("q_part"),
+        F.col("number").alias("q_number"), F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"),
     )
-    dealt = blocks.withColumn("grp", F.pmod(F.xxhash64("part", "number"), F.lit(groups)).cast("int"))
-    found = asked.join(dealt, ["dims", "grp"]).mapInPandas(_search(k), "query_id long, vec_id long, score double")
+    offered = blocks.select("dims", every(rows).alias("row"), dealt(columns).alias("grp"), "ids", "vectors")
+    cell, n_tasks = ["dims", "row", "grp"], 2 * rows * columns  # a given number of tasks is not merged for being small
+    met = asked.repartition(n_tasks, *cell).hint("merge").join(offered.repartition(n_tasks, *cell), cell)
+    found = met.mapInPandas(_search(k), "query_id long, vec_id long, score double")
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.distinct().withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
