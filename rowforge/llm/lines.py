@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowforge.llm.tables import id_or_lowest, stored, text_bytes
+from rowforge.llm.tables import id_or_lowest, stored, text_bytes, unused
 from rowforge.session import read_table
 
 MIN_CHARS = 20
@@ -309,8 +309,9 @@ def drop_repeated_lines(
     it.  Adds ``n_lines`` (before) and ``n_dropped``; a null text counts as one
     empty line and comes back empty.  All other columns and rows stay.
     """
+    doc, own_gone, own_cut = (unused(docs, name) for name in ("_doc", "_gone", "_cut"))
     references = line_references(docs, id_col, text_col, index.min_chars).distinct()
-    gone = repeated_lines_of(references, index).groupBy("doc").agg(F.collect_list("key").alias("_gone"))
+    gone = repeated_lines_of(references, index).groupBy("doc").agg(F.collect_list("key").alias(own_gone))
     min_chars = index.min_chars
 
     @F.pandas_udf("text string, n_dropped long")
@@ -319,15 +320,15 @@ def drop_repeated_lines(
         return pd.DataFrame(rows, columns=["text", "n_dropped"])
 
     text = F.coalesce(F.col(text_col), F.lit(""))
-    cut = without(F.when(F.col("_gone").isNotNull(), text_bytes(text_col)), "_gone")
+    cut = without(F.when(F.col(own_gone).isNotNull(), text_bytes(text_col)), own_gone)
     return (
-        docs.withColumn("_doc", id_or_lowest(id_col))
-        .join(gone.withColumnRenamed("doc", "_doc"), "_doc", "left")
-        .withColumn("_cut", cut)
+        docs.withColumn(doc, id_or_lowest(id_col))
+        .join(gone.withColumnRenamed("doc", doc), doc, "left")
+        .withColumn(own_cut, cut)
         .withColumn("n_lines", (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).cast("long"))
-        .withColumn("n_dropped", F.col("_cut.n_dropped"))
-        .withColumn(text_col, F.coalesce("_cut.text", text))
-        .drop("_doc", "_gone", "_cut")
+        .withColumn("n_dropped", F.col(f"{own_cut}.n_dropped"))
+        .withColumn(text_col, F.coalesce(f"{own_cut}.text", text))
+        .drop(doc, own_gone, own_cut)
     )
 
 

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowforge.llm.tables import id_or_lowest, text_bytes
+from rowforge.llm.tables import id_or_lowest, text_bytes, unused
 from rowforge.session import read_table
 
 #: Consecutive sentences that are hashed together.
@@ -34,7 +34,7 @@ _WORD = re.compile(rb"(\S+)\s*")
 LONG_SENTENCE = 12
 PART_WORDS = 6
 #: Runs in this order have the first of each hash before its repeats.
-ORDER = ["known", "h1", "h2", "doc", "at"]
+ORDER = ["known", "h1", "h2", "doc", "own", "at"]
 
 
 def sentences(text: bytes) -> list[bytes]:
@@ -77,16 +77,17 @@ def _runs(parts: list[bytes], run: int, min_words: int) -> Iterator[tuple[int, i
 
 def _repeats(rows: pd.DataFrame) -> np.ndarray:
     """Which of the sorted rows repeat a run that an earlier row has at another place."""
-    known, h1, h2, doc, at = (rows[c].to_numpy() for c in ORDER)
+    known, h1, h2, doc, own, at = (rows[c].to_numpy() for c in ORDER)
     new = np.ones(len(rows), bool)
     new[1:] = (known[1:] != known[:-1]) | (h1[1:] != h1[:-1]) | (h2[1:] != h2[:-1])
     first = np.maximum.accumulate(np.where(new, np.arange(len(rows)), 0))
-    return known | (doc != doc[first]) | (at != at[first])
+    return known | (doc != doc[first]) | (own != own[first]) | (at != at[first])
 
 
 def sentence_runs(docs: DataFrame, id_col: str, text_col: str, run: int, min_words: int) -> DataFrame:
-    """One row (known, h1, h2, doc, at, till) for every run of sentences.
+    """One row (known, h1, h2, doc, own, at, till) for every run of sentences.
 
+    A document is known by its id and the hash of its text, ``own``.
     Repeats among documents that are read together are ``known`` at once.  They
     carry their document in place of the hash, so a very common run spreads.
     """
@@ -94,18 +95,18 @@ def sentence_runs(docs: DataFrame, id_col: str, text_col: str, run: int, min_wor
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [
-                (False, h1, h2, doc, at, till)
-                for doc, text in zip(batch["doc"], batch["text"])
+                (False, h1, h2, doc, own, at, till)
+                for doc, own, text in zip(batch["doc"], batch["own"], batch["text"])
                 for h1, h2, at, till in _runs(sentences(text), run, min_words)
             ]
             if found:
                 rows = pd.DataFrame(found, columns=[*ORDER, "till"]).sort_values(ORDER, ignore_index=True)
                 rows["known"] = _repeats(rows)
-                rows["h1"] = rows["h1"].where(~rows["known"], rows["doc"])
+                rows["h1"] = rows["h1"].where(~rows["known"], rows["own"])
                 yield rows
 
-    rows = docs.select(id_or_lowest(id_col).alias("doc"), text_bytes(text_col).alias("text"))
-    return rows.mapInPandas(hashed, "known boolean, h1 long, h2 int, doc long, at int, till int")
+    rows = docs.select(id_or_lowest(id_col).alias("doc"), F.xxhash64(text_col).alias("own"), text_bytes(text_col).alias("text"))
+    return rows.mapInPandas(hashed, "known boolean, h1 long, h2 int, doc long, own long, at int, till int")
 
 
 def _later_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -116,7 +117,7 @@ def _later_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             rows = pd.concat([first, batch], ignore_index=True)
             later = _repeats(rows)
             first = rows[~later].tail(1) if not later.all() else first
-            yield rows.loc[later, ["doc", "at", "till"]]
+            yield rows.loc[later, ["doc", "own", "at", "till"]]
 
 
 def drop_repeated_passages(
@@ -125,12 +126,14 @@ def drop_repeated_passages(
     """``docs`` without sentences inside non-first repeats; adds ``n_sentences`` and ``n_removed``.
 
     Null and empty texts have no sentences and come back empty.  Sentences are
-    compared in lower case (A-Z) and with single blanks.  Rows that share an id
-    count as one document: a run repeated at the same place of both stays.
+    compared in lower case (A-Z) and with single blanks.  Rows with the same id and
+    text count as one document, so all of them come back alike; rows that share only
+    an id, or have none, are documents of their own.  All other columns stay.
     """
     runs = sentence_runs(docs, id_col, text_col, run, min_words)
-    later = runs.repartition("h1").sortWithinPartitions(*ORDER).mapInPandas(_later_runs, "doc long, at int, till int")
-    covered = later.groupBy("doc").agg(F.collect_set(F.struct("at", "till")).alias("_at"))
+    later = runs.repartition("h1").sortWithinPartitions(*ORDER).mapInPandas(_later_runs, "doc long, own long, at int, till int")
+    doc, own, at, cut = (unused(docs, name) for name in ("_doc", "_own", "_at", "_cut"))
+    covered = later.toDF(doc, own, "at", "till").groupBy(doc, own).agg(F.collect_set(F.struct("at", "till")).alias(at))
 
     @F.pandas_udf("text string, n_sentences long, n_removed long")
     def without(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
@@ -138,11 +141,11 @@ def drop_repeated_passages(
         return pd.DataFrame(rows, columns=["text", "n_sentences", "n_removed"])
 
     return (
-        docs.withColumn("_doc", id_or_lowest(id_col))
-        .join(covered.withColumnRenamed("doc", "_doc"), "_doc", "left")
-        .withColumn("_cut", without(text_bytes(text_col), "_at"))
-        .withColumns({c: F.col(f"_cut.{c}") for c in ("n_sentences", "n_removed")} | {text_col: F.col("_cut.text")})
-        .drop("_doc", "_at", "_cut")
+        docs.withColumns({doc: id_or_lowest(id_col), own: F.xxhash64(text_col)})
+        .join(covered, [doc, own], "left")
+        .withColumn(cut, without(text_bytes(text_col), at))
+        .withColumns({c: F.col(f"{cut}.{c}") for c in ("n_sentences", "n_removed")} | {text_col: F.col(f"{cut}.text")})
+        .drop(doc, own, at, cut)
     )
 
 

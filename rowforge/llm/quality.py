@@ -14,7 +14,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowforge.llm.tables import stored
+from rowforge.llm.tables import stored, unused
 from rowforge.session import read_table
 
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -232,8 +232,9 @@ def keep_good_documents(
     """The rows of ``docs`` that :func:`judge_documents` keeps, with all their columns."""
     names = (id_col, text_col, lang_col, source_col)
     judged = judge_documents(docs, *names)
-    rejected = judged.where(~F.col("kept")).select(F.col("row_key").alias("_row_key")).distinct()
-    return docs.join(rejected, _row_key(*names) == F.col("_row_key"), "left_anti")
+    key = unused(docs, "_row_key")
+    rejected = judged.where(~F.col("kept")).select(F.col("row_key").alias(key)).distinct()
+    return docs.join(rejected, _row_key(*names) == F.col(key), "left_anti")
 
 
 def documents_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowforge.llm.tables import stored
+from rowforge.llm.tables import others, stored
 from rowforge.session import read_table
 
 SHARDS = 16
@@ -39,6 +39,7 @@ def shuffled_shards(
 ) -> DataFrame:
     """All columns of ``docs`` with ``shard`` and ``slot``, the place in the shard from 0 without gaps.
 
+    Columns of these names in ``docs`` are replaced.
     Null and empty texts are rows like any other; rows without an id share a
     shard.  Repeated rows are spread over buckets by their position in the
     input, so ``docs`` should be a stored table.
@@ -64,7 +65,8 @@ def shuffled_shards(
     # Stored, this table of one row per bucket has a known size: Spark then broadcasts it
     # while it is small, and the texts need no second shuffle.
     placed = rows.join(stored(offsets, "bucket-offsets"), ["_shard", "_bucket"])
-    return placed.select("_row.*", F.col("_shard").alias("shard"), (F.col("_offset") + F.col("_place")).alias("slot"))
+    kept = (F.col("_row")[column].alias(column) for column in others(docs, "shard", "slot"))
+    return placed.select(*kept, F.col("_shard").alias("shard"), (F.col("_offset") + F.col("_place")).alias("slot"))
 
 
 def write_shards(shards: DataFrame, path: str) -> None:

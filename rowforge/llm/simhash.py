@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowforge.llm.components import component_roots, join_labels
-from rowforge.llm.tables import id_or_lowest, stored, text_bytes
+from rowforge.llm.tables import id_or_lowest, stored, text_bytes, unused
 from rowforge.session import read_table
 
 SHINGLE_WORDS = 3
@@ -216,10 +216,11 @@ def keep_one_per_group(
     first = rooted.groupBy("root").agg(F.min("least").alias("first"))
     labels = rooted.join(first, "root").select("fp", "first")
     losers = prints.join(labels, "fp").where(F.col("key") != F.col("first"))
-    lost = losers.select(id_or_lowest("key.id").alias("_id"), F.col("key.text").alias("_text")).distinct()
-    own = (id_or_lowest(id_col) == F.col("_id")) & (F.col("_copy") == F.col("_text"))
-    left = docs.withColumn("_copy", text).join(lost, own, "left_anti")
-    return left.dropDuplicates([id_col, "_copy"]).drop("_copy")
+    copy, lost_id, lost_text = (unused(docs, name) for name in ("_copy", "_id", "_text"))
+    lost = losers.select(id_or_lowest("key.id").alias(lost_id), F.col("key.text").alias(lost_text)).distinct()
+    own = (id_or_lowest(id_col) == F.col(lost_id)) & (F.col(copy) == F.col(lost_text))
+    left = docs.withColumn(copy, text).join(lost, own, "left_anti")
+    return left.dropDuplicates([id_col, copy]).drop(copy)
 
 
 def documents_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

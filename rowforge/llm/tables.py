@@ -22,6 +22,19 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until ``df`` has no such column."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
+def others(df: DataFrame, *replaced: str) -> list[str]:
+    """The columns of ``df`` but for those that a result replaces."""
+    return [column for column in df.columns if column.lower() not in replaced]
+
+
 def text_bytes(text: str | Column = "text") -> Column:
     """The UTF-8 bytes of a text column; a null text has none."""
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")).cast("binary")
