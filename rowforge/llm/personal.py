@@ -199,8 +199,9 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     found = found.withColumn("text", text)
     terms = stored(revealing_terms(found), "revealing-terms").select("term")
     held = _terms_of(found).join(terms, "term").groupBy("row_id").agg(F.collect_set("term").alias("terms"))
-    both = found.join(held, "row_id", "left")
-    added = F.when(F.col("terms").isNotNull(), F.array_sort(F.concat("spans", _term_spans(F.col("text"), F.col("terms")))))
+    # Stored, its size is known: while it is small it is sent to the texts, which then stay in place.
+    both = found.drop("text").join(stored(held, "texts-with-terms"), "row_id", "left")
+    added = F.when(F.col("terms").isNotNull(), F.array_sort(F.concat("spans", _term_spans(text, F.col("terms")))))
     kept = (F.col("row")[column].alias(column) for column in others(docs, "spans"))
     return both.select(*kept, F.coalesce(added, "spans").alias("spans"))
 
