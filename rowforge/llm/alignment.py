@@ -24,6 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +38,7 @@ SLICE_CHARS = 1_000_000
 #: Different id pairs in one shard of the counts.
 SHARD_PAIRS = 500_000
 #: Pairs that one task looks up in a shard, and count vectors added in one task.
-TASK_PAIRS = 8_000_000
+TASK_PAIRS = 2_000_000
 FAN_IN = 16
 
 COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
@@ -198,7 +199,8 @@ def _encode_slices(ranks: bytes, model: bytes, slice_chars: int):
                 both = align(a, b, tools)
                 keys, times = np.unique(a[both.left] * len(tools.bytes_b) + b[both.right], return_counts=True)
                 small = (ids.astype(np.min_scalar_type(len(t))) for ids, t in ((a, tools.bytes_a), (b, tools.bytes_b)))
-                packed = (x.tobytes() for x in (*counts, *small, keys, times))
+                zipped = [zstandard.compress(x.tobytes(), 1) for x in (*counts, *small)]
+                packed = (*zipped, keys.tobytes(), times.tobytes())
                 ids = pa.array([batch.column(0).slice(start, end - start).to_pylist()], pa.list_(batch.column(0).type))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([uuid.uuid4().hex]), ids, *(pa.array([x], pa.binary()) for x in packed)], names=_SLICE
@@ -292,7 +294,7 @@ def _measured(ranks: bytes, model: bytes, most: np.ndarray, names: list[str]):
 
     def measure(slices: pa.Table, answers: pa.Table) -> pa.Table:
         tools = tokenizers(ranks, model)
-        take = lambda name, dtype: np.frombuffer(slices[name][0].as_py(), dtype)
+        take = lambda name, dtype: np.frombuffer(zstandard.decompress(slices[name][0].as_py()), dtype)
         n_a, n_b = take("n_a", np.int64), take("n_b", np.int64)
         a = take("a", np.min_scalar_type(len(tools.bytes_a))).astype(np.int64)
         b = take("b", np.min_scalar_type(len(tools.bytes_b))).astype(np.int64)
