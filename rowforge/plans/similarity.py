@@ -200,7 +200,6 @@ r AS (SELECT movie_id,
 SELECT movie_id, rank, neighbour_id, score, n_pairs FROM r WHERE rank <= 10"""
 
 
-
 def movies_seen_together(spark: SparkSession, base_dir: str, one_in: int = 50, clean: DataFrame | None = None) -> DataFrame:
     """Groups of movies, of any size, that at least one user in ``one_in`` has rated all of, as rules.
 
