@@ -1,53 +1,58 @@
-"""Keeping the stored table of clean ratings current as new ratings arrive in batches."""
+"""Keeping the stored clean ratings current as new ratings arrive in batches.
 
-from __future__ import annotations
+The store is a folder of changes, one part per batch.  A rating is only ever replaced
+by a newer one, so the newest change of each user and movie is the current rating, and
+a batch writes no more than the rows it changes.
+"""
 
-from functools import reduce
+from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowforge.plans.ratings import RATING_COLUMNS, effective_ratings_of
+from rowforge.plans.ratings import effective_ratings_of
 from rowforge.session import fresh_dir
 from rowforge.sources.files import write_table
 
 KEY = ["user_id", "movie_id"]
+CHANGES = "user_id LONG, movie_id LONG, change STRING, old_rating INT, rating INT, rated_at LONG, batch INT"
+
 
+def stored_changes(spark: SparkSession, store: str) -> DataFrame:
+    """Every change in the folder ``store``, with the batch that made it."""
+    return spark.read.schema(CHANGES).parquet(store)
 
-def apply_batch(table: DataFrame | None, arrived: DataFrame) -> DataFrame:
-    """Store the clean ratings after ``arrived`` came in, with ``change`` and ``old_rating``.
 
-    ``change`` is 'insert' or 'update' on rows that this batch changed, else
-    null.  A row replaces the stored one only if it is newer, or as new with a
-    greater rating, so late rows and repeats do no harm.
+def apply_batch(store: str, number: int, arrived: DataFrame, first: bool = False) -> None:
+    """Add what ``arrived`` changes to the folder ``store``, as batch ``number``; ``first`` starts a new store.
+
+    ``change`` is 'insert' or 'update'.  A row counts only if it is newer than the
+    current one, or as new with a greater rating, so late rows and repeats do no harm.
+    A batch number can be applied once.
     """
+    spark = arrived.sparkSession
     new = effective_ratings_of(arrived)
-    if table is None:
-        merged = new.withColumns({"change": F.lit("insert"), "old_rating": F.lit(None).cast("int")})
-        return write_table(merged, fresh_dir(arrived.sparkSession, "current-ratings"))
-    stored = table.select(*KEY, F.struct("rated_at", "rating").alias("old"))
-    both = stored.join(new.select(*KEY, F.struct("rated_at", "rating").alias("new")), KEY, "full")
-    change = F.when(F.col("old").isNull(), "insert").when(F.col("new") > F.col("old"), "update")
-    latest = F.greatest("old", "new")
-    merged = both.select(
-        *KEY, latest["rating"].alias("rating"), latest["rated_at"].alias("rated_at"), change.alias("change"),
-        F.when(change == "update", F.col("old.rating")).alias("old_rating"),
-    )
-    return write_table(merged, fresh_dir(arrived.sparkSession, "current-ratings"))
+    earlier = spark.createDataFrame([], CHANGES) if first else stored_changes(spark, store)
+    current = effective_ratings_of(earlier.join(new.select(*KEY), KEY, "left_semi"))
+    old = current.select(*KEY, F.col("rating").alias("old_rating"), F.struct("rated_at", "rating").alias("_old"))
+    change = F.when(F.col("_old").isNull(), "insert").when(F.struct("rated_at", "rating") > F.col("_old"), "update")
+    changed = new.join(old, KEY, "left").withColumn("change", change).where("change is not null")
+    write_table(changed.select(*KEY, "change", "old_rating", "rating", "rated_at"), f"{store}/batch={number}")
 
 
 def refresh_ratings(raw: DataFrame, batch: str = "batch") -> tuple[DataFrame, DataFrame]:
-    """Apply the batches of ``raw`` in ascending order; returns the stored table and the change log.
+    """Apply the batches of ``raw`` in ascending order; returns the clean ratings, stored, and the change log.
 
-    Every batch leaves a new version of the table, so a failed one can be
-    repeated from the version before it.
+    The rating log is dealt into its batches once, so that each batch reads its own rows only.
     """
-    numbers = sorted(row[0] for row in raw.select(batch).distinct().collect())
-    versions: list[DataFrame] = []
-    for number in numbers or [0]:
-        versions.append(apply_batch(versions[-1] if versions else None, raw.where(F.col(batch) == number)))
-    logs = [
-        table.where("change is not null").select(F.lit(number).alias("batch"), *KEY, "change", "old_rating", "rating", "rated_at")
-        for number, table in zip(numbers or [0], versions)
-    ]
-    return versions[-1].select(*RATING_COLUMNS), reduce(DataFrame.union, logs)
+    spark = raw.sparkSession
+    dealt, store = fresh_dir(spark, "rating-batches"), fresh_dir(spark, "rating-changes")
+    raw.write.partitionBy(batch).parquet(dealt)
+    arrived = spark.read.schema(raw.schema).parquet(dealt)
+    numbers = sorted(number for (number,) in arrived.select(batch).distinct().collect()) or [0]
+    for number in numbers:
+        apply_batch(store, number, arrived.where(F.col(batch) == number), first=number == numbers[0])
+    log = stored_changes(spark, store)
+    return write_table(effective_ratings_of(log), fresh_dir(spark, "current-ratings")), log.select(
+        "batch", *KEY, "change", "old_rating", "rating", "rated_at"
+    )
