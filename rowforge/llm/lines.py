@@ -2,7 +2,9 @@
 
 An index remembers which documents hold which line.  Its exact part is a table
 of references (line key, document) from which counts follow, so documents can
-be added and taken out again.  Lines held by enough documents are *repeated*;
+be added and taken out again.  Each change stores only the references that came or
+went; they are merged into the table when they have outgrown it.  Lines held by enough
+documents are *repeated*;
 each shard keeps their keys, counts and last documents, and a cuckoo filter of
 the keys.  Cleaning documents asks the filter first and the exact table only
 for the few lines that pass.
@@ -11,7 +13,8 @@ for the few lines that pass.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -113,11 +116,27 @@ class CuckooFilter:
 class LineIndex:
     """Which documents hold which line, and the repeated lines by shard."""
 
-    references: DataFrame  # key binary, doc long: one row per line key and document
+    merged: DataFrame  # key binary, doc long: one row per line key and document
     shards: DataFrame  # shard int, filter, keys, counts, keepers (packed, sorted by key)
     n_shards: int
     min_documents: int
     min_chars: int
+    shard_lines: int = SHARD_LINES
+    changes: tuple[DataFrame, ...] = ()  # key, doc, step: 1 for a reference that came since, -1 for one that went
+
+    @property
+    def references(self) -> DataFrame:
+        """The (key, doc) of all documents in the index."""
+        return self.references_of()
+
+    def references_of(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The (key, doc) that agree with a row of ``wanted`` in all of its columns."""
+        chosen = lambda rows: rows if wanted is None else rows.join(wanted, wanted.columns, "left_semi")
+        if not self.changes:
+            return chosen(self.merged).select("key", "doc")
+        steps = reduce(DataFrame.union, self.changes, self.merged.select("key", "doc", F.lit(1).alias("step")))
+        held = chosen(steps).groupBy("key", "doc").agg(F.sum("step").alias("step"))
+        return held.where("step > 0").select("key", "doc")
 
 
 def line_key(line: bytes, min_chars: int = MIN_CHARS) -> bytes | None:
@@ -229,39 +248,54 @@ def build_index(
     (or lack one) count as one document.
     """
     references = stored(line_references(docs, id_col, text_col, min_chars).distinct(), "line-references")
+    shards, n_shards = _sharded(references, min_documents, shard_lines)
+    return LineIndex(references, shards, n_shards, min_documents, min_chars, shard_lines)
+
+
+def _sharded(references: DataFrame, min_documents: int, shard_lines: int) -> tuple[DataFrame, int]:
+    """The repeated lines in as many shards as they need."""
     repeated = stored(_repeated(references, min_documents), "repeated-lines")
     n_shards = repeated.count() // shard_lines + 1
     empty = repeated.sparkSession.createDataFrame([], _SHARD)
-    shards = _updated(empty, _with_shard(repeated, n_shards))
-    return LineIndex(references, stored(shards, "line-shards"), n_shards, min_documents, min_chars)
+    return stored(_updated(empty, _with_shard(repeated, n_shards)), "line-shards"), n_shards
 
 
 def _updated(shards: DataFrame, changes: DataFrame) -> DataFrame:
     return shards.groupBy("shard").cogroup(changes.groupBy("shard")).applyInPandas(_update_shard, _SHARD)
 
 
-def _refreshed(index: LineIndex, references: DataFrame, touched: DataFrame) -> LineIndex:
-    references = stored(references, "line-references")
-    counts = _repeated(references.join(touched, "key", "left_semi"), index.min_documents)
-    changes = _with_shard(touched.join(counts, "key", "left"), index.n_shards)
-    shards = stored(_updated(index.shards, changes), "line-shards")
-    return LineIndex(references, shards, index.n_shards, index.min_documents, index.min_chars)
+def _changed(index: LineIndex, references: DataFrame, step: int) -> LineIndex:
+    """The index after ``references`` came (``step`` 1) or went (-1).
+
+    Writes these references and the shards, which hold the repeated lines only.  When
+    the changes outnumber the merged references, they are merged; when shards hold
+    twice the lines they are meant for, the lines are dealt over more shards.
+    """
+    change = stored(references.select("key", "doc", F.lit(step).alias("step")), "line-changes")
+    index = replace(index, changes=(*index.changes, change))
+    if sum(part.count() for part in index.changes) > index.merged.count():
+        index = replace(index, merged=stored(index.references, "line-references"), changes=())
+    touched = change.select("key").distinct()
+    counts = _repeated(index.references_of(touched), index.min_documents)
+    news = _with_shard(touched.join(counts, "key", "left"), index.n_shards)
+    shards, n_shards = stored(_updated(index.shards, news), "line-shards"), index.n_shards
+    n_lines = (shards.agg(F.sum(F.octet_length("keys"))).first()[0] or 0) // 16
+    if n_lines > 2 * index.shard_lines * n_shards:
+        shards, n_shards = _sharded(index.references, index.min_documents, index.shard_lines)
+    return replace(index, shards=shards, n_shards=n_shards)
 
 
 def add_documents(
     index: LineIndex, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 ) -> LineIndex:
     """The index after ``docs`` arrived; adding a document again changes nothing."""
-    new = line_references(docs, id_col, text_col, index.min_chars)
-    new = stored(new.distinct().join(index.references, ["key", "doc"], "left_anti"), "line-references")
-    return _refreshed(index, index.references.union(new), new.select("key").distinct())
+    new = stored(line_references(docs, id_col, text_col, index.min_chars).distinct(), "new-lines")
+    return _changed(index, new.join(index.references_of(new), ["key", "doc"], "left_anti"), 1)
 
 
 def remove_documents(index: LineIndex, ids: DataFrame, id_col: str = "doc_id") -> LineIndex:
     """The index as if the documents named in ``ids`` had never been added."""
-    gone = ids.select(id_or_lowest(id_col).alias("doc")).distinct()
-    touched = stored(index.references.join(gone, "doc", "left_semi").select("key").distinct(), "touched-lines")
-    return _refreshed(index, index.references.join(gone, "doc", "left_anti").select("key", "doc"), touched)
+    return _changed(index, index.references_of(ids.select(id_or_lowest(id_col).alias("doc")).distinct()), -1)
 
 
 def _look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
