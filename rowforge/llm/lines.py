@@ -335,16 +335,18 @@ def repeated_lines_of(references: DataFrame, index: LineIndex, slices: int = SLI
 
 
 def drop_repeated_lines(
-    docs: DataFrame, index: LineIndex, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, index: LineIndex, id_col: str = "doc_id", text_col: str = "text", references: DataFrame | None = None,
 ) -> DataFrame:
     """``docs`` without the lines that the index says another document keeps.
 
     A repeated line stays only in the document with the largest id that holds
     it.  Adds ``n_lines`` (before) and ``n_dropped``; a null text counts as one
     empty line and comes back empty.  All other columns and rows stay.
+    ``references`` are the distinct (key, doc) of ``docs``, if they are known already.
     """
     doc, own_gone, own_cut = (unused(docs, name) for name in ("_doc", "_gone", "_cut"))
-    references = line_references(docs, id_col, text_col, index.min_chars).distinct()
+    if references is None:
+        references = line_references(docs, id_col, text_col, index.min_chars).distinct()
     gone = repeated_lines_of(references, index).groupBy("doc").agg(F.collect_list("key").alias(own_gone))
     min_chars = index.min_chars
 
@@ -381,7 +383,7 @@ def deduplicate_lines(
 ) -> DataFrame:
     """Index ``docs`` and drop the lines that later documents repeat; see :func:`drop_repeated_lines`."""
     index = build_index(docs, id_col, text_col, min_documents, min_chars)
-    return drop_repeated_lines(docs, index, id_col, text_col)
+    return drop_repeated_lines(docs, index, id_col, text_col, index.references)
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
