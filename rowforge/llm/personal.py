@@ -125,26 +125,37 @@ def _terms(text: Column) -> Column:
     return F.array_remove(F.array_distinct(F.transform(F.split(text, BLANKS), _term)), "")
 
 
+def _texts_held(column: str) -> list[Column]:
+    """Count and mark of the distinct texts of a group; groups with the same texts have the same."""
+    return [F.count("*").alias(f"n_{column}"), F.struct(F.bit_xor("row_id"), F.bit_xor(F.xxhash64("row_id"))).alias(f"{column}_texts")]
+
+
 def _together(found: DataFrame) -> DataFrame:
-    """(identifier, n_holders, term, n_both) for terms that may reveal an identifier.
+    """(n_holders, term, n_both) for terms that may reveal an identifier.
 
     ``n_holders`` counts the different texts with the identifier, ``n_both`` those
-    that also use the term outside identifiers.  Identifiers in fewer than
-    MIN_TEXTS texts are left out, as no term can come with them often enough.
+    that also use the term outside identifiers.  Identifiers and terms in fewer than
+    MIN_TEXTS texts are left out, as they can't come together often enough.
+    Identifiers that stand in exactly the same texts count alike, and so do such
+    terms: one of each is compared, so a long list that is repeated as a whole does
+    not pair all its addresses with all its words.
     """
     holders = found.where(F.size("spans") > 0)
     held = holders.select("row_id", F.explode("spans").alias("s")).select("row_id", F.xxhash64("s.kind", "s.value").alias("identifier"))
     held = stored(held.distinct(), "held-identifiers")
-    shared = held.groupBy("identifier").agg(F.count("*").alias("n_holders")).where(F.col("n_holders") >= MIN_TEXTS)
+    shared = held.groupBy("identifier").agg(*_texts_held("holders")).where(F.col("n_holders") >= MIN_TEXTS)
+    shared = shared.groupBy("n_holders", "holders_texts").agg(F.min("identifier").alias("identifier")).drop("holders_texts")
     held = stored(held.join(shared, "identifier"), "shared-identifiers")
     texts = holders.join(held.select("row_id").distinct(), "row_id", "left_semi")
     texts = texts.select("row_id", _terms(_replaced(F.col("text"), F.col("spans"), lambda s: F.lit(" "))).alias("terms"))
     texts = stored(texts.dropDuplicates(["row_id"]), "terms-with-identifiers")
-    both = texts.join(held, "row_id").select("identifier", "n_holders", F.explode("terms").alias("term"))
-    both = both.groupBy("identifier", "n_holders", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= MIN_TEXTS)
+    used = texts.select("row_id", F.explode("terms").alias("term"))
+    seen = stored(used.groupBy("term").agg(*_texts_held("seen")).where(F.col("n_seen") >= MIN_TEXTS), "repeated-terms")
+    compared = stored(seen.groupBy("n_seen", "seen_texts").agg(F.min("term").alias("term")), "compared-terms")
+    both = used.join(compared, "term").join(held, "row_id").groupBy("identifier", "n_holders", "n_seen", "seen_texts").agg(F.count("*").alias("n_both"))
     # These texts alone show that a common word reveals nothing, which spares counting it everywhere.
-    seen = texts.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n_seen"))
-    return both.join(seen, "term").where(F.col("n_both") >= MAX_DISCLOSURE * F.col("n_seen")).drop("n_seen")
+    both = both.where((F.col("n_both") >= MIN_TEXTS) & (F.col("n_both") >= MAX_DISCLOSURE * F.col("n_seen")))
+    return both.join(seen, ["n_seen", "seen_texts"]).select("n_holders", "term", "n_both").distinct()
 
 
 def revealing_terms(found: DataFrame) -> DataFrame:
