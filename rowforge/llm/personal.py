@@ -158,8 +158,19 @@ def _together(found: DataFrame) -> DataFrame:
     return both.join(seen, ["n_seen", "seen_texts"]).select("n_holders", "term", "n_both").distinct()
 
 
+def _least_texts() -> Column:
+    """At least so many different texts are in a group: places that their marks take in a table of 256 bits.
+
+    Unlike an exact count it is combined before the shuffle.
+    """
+    part, bit = F.pmod(F.shiftright("row_id", 6), F.lit(4)), F.pmod("row_id", F.lit(64)).cast("int")
+    place = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    taken = [F.bit_count(F.bit_or(F.when(part == k, place).otherwise(F.lit(0).cast("long")))) for k in range(4)]
+    return sum(taken[1:], taken[0])
+
+
 def revealing_terms(found: DataFrame) -> DataFrame:
-    """Terms that reveal an identifier: (term, disclosure).
+    """Terms that reveal an identifier, in every text that uses them: (row_id, term, disclosure).
 
     ``found`` has ``text``, ``row_id`` and ``spans``.  Of the different texts that
     use a term, a share p holds the same identifier; of all texts, a share q does.
@@ -168,13 +179,17 @@ def revealing_terms(found: DataFrame) -> DataFrame:
     """
     suspects = stored(_together(found), "suspect-terms")
     # Stored, their size is known, and a small set of terms is sent to the texts instead of all texts' terms to it.
-    terms = stored(suspects.select("term").distinct(), "distinct-suspects")
-    used = _terms_of(found).join(terms, "term").distinct().groupBy("term").agg(F.count("*").alias("n_texts"))
+    terms = stored(suspects.groupBy("term").agg(F.max("n_both").alias("most_both")), "distinct-suspects")
+    # Most suspects are common words of texts that were copied with small changes; a lower bound of their texts clears them.
+    common = _terms_of(found).join(terms, "term").groupBy("term", "most_both").agg(_least_texts().alias("n_least"))
+    rare = stored(common.where(F.col("most_both") >= MAX_DISCLOSURE * F.col("n_least")).select("term"), "rare-suspects")
+    uses = stored(_terms_of(found).join(rare, "term").distinct(), "texts-with-suspects")
+    used = uses.groupBy("term").agg(F.count("*").alias("n_texts"))
     n_all = found.select("row_id").distinct().count()
     given, always = F.col("n_both") / F.col("n_texts"), F.col("n_holders") / F.lit(max(n_all, 1))
     share = F.when(always < 1, (given - always) / (1 - always)).otherwise(0.0)
     disclosed = suspects.join(used, "term").groupBy("term").agg(F.max(share).alias("disclosure"))
-    return disclosed.where(F.col("disclosure") >= MAX_DISCLOSURE)
+    return uses.join(disclosed.where(F.col("disclosure") >= MAX_DISCLOSURE), "term").select("row_id", "term", "disclosure")
 
 
 def _terms_of(found: DataFrame) -> DataFrame:
@@ -208,8 +223,7 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     rows = docs.select(F.struct(*docs.columns).alias("row"))
     found = stored(rows.withColumns({"spans": identifier_spans(text), "row_id": F.xxhash64(text)}), "identifiers")
     found = found.withColumn("text", text)
-    terms = stored(revealing_terms(found), "revealing-terms").select("term")
-    held = _terms_of(found).join(terms, "term").groupBy("row_id").agg(F.collect_set("term").alias("terms"))
+    held = revealing_terms(found).groupBy("row_id").agg(F.collect_set("term").alias("terms"))
     # Stored, its size is known: while it is small it is sent to the texts, which then stay in place.
     both = found.drop("text").join(stored(held, "texts-with-terms"), "row_id", "left")
     added = F.when(F.col("terms").isNotNull(), F.array_sort(F.concat("spans", _term_spans(text, F.col("terms")))))
