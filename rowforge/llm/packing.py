@@ -55,7 +55,7 @@ def pack(lengths: Sequence[int], capacities: Sequence[int] = CAPACITIES) -> list
     """Place pieces of the given lengths; returns (bin, offset, capacity) of each.
 
     No piece may exceed the largest capacity.  Ties go to the earlier piece and
-    the older bin, so equal input gives equal bins.
+    the bin filled last, so equal input gives equal bins.
     """
     sizes = sorted(capacities)
     room = [[] for _ in range(sizes[-1] + 1)]  # open bins by what still fits
