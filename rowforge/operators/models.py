@@ -6,6 +6,9 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -18,7 +21,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowforge.operators.ranking import with_global_position
+from rowforge.operators.ranking import top_k_per_group, with_global_position
 from rowforge.session import reliable_checkpoint
 
 
@@ -135,9 +138,6 @@ class FactorModel:
     def to_index(self, df: DataFrame, which: str) -> DataFrame:
         return df.join(*((self.users, self.user_col) if which == "user" else (self.items, self.item_col)))
 
-    def from_index(self, df: DataFrame, which: str) -> DataFrame:
-        return df.join(*((self.users, "user_idx") if which == "user" else (self.items, "item_idx")))
-
 
 def als_fit(
     ratings: DataFrame,
@@ -186,19 +186,88 @@ def als_predict(fm: FactorModel, rows: DataFrame) -> DataFrame:
     return fm.model.transform(fm.to_index(fm.to_index(rows, "user"), "item")).drop("user_idx", "item_idx")
 
 
+#: Most items that one task compares its users with; larger catalogues are cut into slices.
+MAX_ITEMS_PER_TASK = 1 << 20
+
+
+def _best_of(users: np.ndarray, items: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in ``items`` and scores of the ``k`` greatest inner products of each of ``users``, greatest first.
+
+    ``items`` come longest first.  A product is at most that of the two lengths, so a
+    user is done when its ``k`` products exceed what the longest item left can give.
+    """
+    length = np.linalg.norm(users, axis=1)
+    place = np.zeros((len(users), k), dtype=np.int64)
+    score = np.full((len(users), k), -np.inf, dtype=np.float32)
+    open_users, start, step = np.arange(len(users)), 0, max(k, 256)
+    while start < len(items) and len(open_users):
+        part = items[start : start + step]
+        products = users[open_users] @ part.T
+        better = (products > score[open_users, -1:]).nonzero()
+        rows, first = np.unique(better[0], return_index=True)
+        for row, columns in zip(rows, np.split(better[1], first[1:])):
+            user = open_users[row]
+            all_scores = np.concatenate([score[user], products[row, columns]])
+            best = np.argsort(-all_scores, kind="stable")[:k]
+            place[user] = np.concatenate([place[user], columns + start])[best]
+            score[user] = all_scores[best]
+        start, step = start + len(part), min(step * 2, 8192)
+        if start < len(items):
+            # The margin covers rounding in the products and lengths.
+            most = length[open_users] * np.linalg.norm(items[start]) * np.float32(1.0001)
+            open_users = open_users[most >= score[open_users, -1]]
+    return place, score
+
+
+def best_products(users: DataFrame, items: DataFrame, k: int = 10, max_items: int = MAX_ITEMS_PER_TASK) -> DataFrame:
+    """``(user, rank, item, score)``: for each user the ``k`` items whose vectors have the greatest inner product with its own.
+
+    Both tables have ``(id, features)``.  Users are dealt into parts, and each part
+    meets the items in slices of about ``max_items``; only the best ``k`` of a user
+    leave a task.
+    """
+    n_users = users.count()
+    parts = max(-(-n_users // (1 << 18)), min(64, -(-n_users // (1 << 12))), 1)
+    slices = max(-(-items.count() // max_items), 1)
+    dealt = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    group = ["_part", "_slice"]
+    left = users.select("id", "features", dealt(parts).alias("_part"), every(slices).alias("_slice"))
+    right = items.select("id", "features", every(parts).alias("_part"), dealt(slices).alias("_slice"))
+
+    def compare(own: pa.Table, offered: pa.Table) -> pa.Table:
+        vectors = lambda t: pc.list_flatten(t["features"]).to_numpy().reshape(t.num_rows, -1)
+        found = {"user": [], "rank": [], "item": [], "score": []}
+        if own.num_rows and offered.num_rows:
+            ids, there = own["id"].to_numpy(), offered["id"].to_numpy()
+            u, v = vectors(own), vectors(offered)
+            order = np.lexsort((there, -np.linalg.norm(v, axis=1)))
+            there, v, n = there[order], v[order], min(k, len(v))
+            for start in range(0, len(u), 1024):
+                place, score = _best_of(u[start : start + 1024], v, n)
+                found["user"].append(np.repeat(ids[start : start + 1024], n))
+                found["rank"].append(np.tile(np.arange(1, n + 1, dtype=np.int32), len(place)))
+                found["item"].append(there[place.ravel()])
+                found["score"].append(score.ravel())
+        types = (pa.int64(), pa.int32(), pa.int64(), pa.float32())
+        return pa.table({c: pa.array(np.concatenate(x) if x else [], t) for (c, x), t in zip(found.items(), types)})
+
+    meet = left.repartition(parts * slices, *group).groupBy(*group).cogroup(right.repartition(parts * slices, *group).groupBy(*group))
+    best = meet.applyInArrow(compare, "user long, rank int, item long, score float")
+    return best if slices == 1 else top_k_per_group(best.drop("rank"), ["user"], [F.desc("score"), F.asc("item")], k).select(
+        "user", "rank", "item", "score"
+    )
+
+
 def als_recommend(fm: FactorModel, k: int = 10, users: DataFrame | None = None) -> DataFrame:
     """``(user, rank, item, score)``: the top ``k`` items of each user (all users,
     or those in ``users`` that the model knows), ranked from 1; rated items are
     not excluded."""
-    if users is None:
-        recs = fm.model.recommendForAllUsers(k)
-    else:
-        wanted = users.select(fm.user_col).where(F.col(fm.user_col).isNotNull()).distinct()
-        recs = fm.model.recommendForUserSubset(fm.to_index(wanted, "user").select("user_idx"), k)
-    flat = recs.select("user_idx", F.posexplode("recommendations").alias("_pos", "_rec")).select(
-        "user_idx",
-        (F.col("_pos") + 1).cast("int").alias("rank"),
-        F.col("_rec.item_idx").alias("item_idx"),
-        F.col("_rec.rating").cast("float").alias("score"),
+    known = fm.users
+    if users is not None:
+        known = known.join(users.select(fm.user_col), fm.user_col, "left_semi")
+    named = lambda factors, ids, idx, col: factors.join(ids.withColumnRenamed(idx, "id"), "id").select(F.col(col).cast("long").alias("id"), "features")
+    best = best_products(
+        named(fm.model.userFactors, known, "user_idx", fm.user_col), named(fm.model.itemFactors, fm.items, "item_idx", fm.item_col), k
     )
-    return fm.from_index(fm.from_index(flat, "user"), "item").select(fm.user_col, "rank", fm.item_col, "score")
+    return best.select(F.col("user").alias(fm.user_col), "rank", F.col("item").alias(fm.item_col), "score")

@@ -6,9 +6,11 @@ import random
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+import pytest
 from rowforge.operators.models import (
     als_fit,
     als_recommend,
+    best_products,
     elastic_net_line,
     linear_regression,
     tree_regression,
@@ -97,6 +99,22 @@ def test_als_recommends_k_ranked_items_for_known_users(spark):
     assert all(math.isfinite(s) for s in scores) and scores == sorted(scores, reverse=True)
 
 
+@pytest.mark.parametrize("max_items", [1 << 20, 150])
+def test_best_products_equal_a_full_comparison(spark, max_items):
+    rng = random.Random(5)
+    vector = lambda scale: [rng.gauss(0, scale) for _ in range(3)]
+    users = [(100 + u, vector(1)) for u in range(30)] + [(7, [0.0, 0.0, 0.0])]
+    items = [(i, vector(rng.choice([0.1, 1, 5]))) for i in range(700)]
+    schema = "id LONG, features ARRAY<FLOAT>"
+    rows = best_products(spark.createDataFrame(users, schema), spark.createDataFrame(items, schema), 4, max_items).collect()
+    got = {(r.user, r["rank"]): (r.item, r.score) for r in rows}
+    assert len(got) == len(rows) == 4 * len(users)
+    for user, u in users[:-1]:
+        best = sorted(((sum(a * b for a, b in zip(u, v)), i) for i, v in items), reverse=True)[:4]
+        for rank, (score, item) in enumerate(best, 1):
+            assert got[user, rank][0] == item and math.isclose(got[user, rank][1], score, rel_tol=1e-4)
+
+
 def test_als_recovers_a_planted_low_rank_matrix(spark):
     rng = random.Random(3)
     users = [(rng.uniform(0.5, 1.5), rng.uniform(0.5, 1.5)) for _ in range(40)]
