@@ -4,27 +4,29 @@ For items a < b the score is Σxy / (√Σx² · √Σy²) over the users who ra
 both, with x and y their ratings of a and b (not centred), and ``n_pairs`` is
 the number of such users.  Every user counts, however many items they rated.
 
-A user with n ratings contributes n(n-1)/2 pairs.  To keep one prolific user
-from landing in a single task, each user's ratings are dealt over
-``ceil(n / chunk)`` blocks by a hash of the item, on both sides of the
-self-join, and every pair of blocks is a task's work of its own: a rating is
-copied once for each block of its user.  Ordinary users have one block and
-are not copied.  The counts that decide this are taken and joined per user
-and salt, so no shuffle gathers all ratings of one user.
+A user with n ratings contributes n(n-1)/2 pairs.  They are not shuffled one by
+one: each rating goes to the task of its item together with the user's ratings of
+more popular items, as two short arrays, and is paired there.  The rarer item of a
+pair thus decides where the pair is summed up, so no task gets all pairs of a
+very popular item.  To keep one prolific user from landing in a single task, its
+ratings are dealt over ``ceil(n / chunk)`` blocks by a hash of the item, and every
+pair of blocks is work of its own.  Ordinary users have one block and are not copied.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rowforge.operators.aggregates import cosine_from_sums
-from rowforge.session import reliable_checkpoint
+from rowforge.operators.relational import sized_broadcast
+from rowforge.session import fresh_dir
+from rowforge.sources.files import write_table
 
-# Ratings per block of one user on either side of the pair self-join.
+# Ratings per block of one user.
 PAIR_CHUNK = 1024
-# Parts into which a user's ratings are dealt while they are counted.
-USER_SALTS = 64
+# Co-ratings that one task sums up, on average; this bounds its memory whatever the input's size.
+PAIRS_PER_TASK = 4_000_000
 
 
 def co_rating_pairs(
@@ -34,29 +36,38 @@ def co_rating_pairs(
     value: str = "rating",
     chunk: int = PAIR_CHUNK,
 ) -> DataFrame:
-    """``(item_1, item_2, x, y)`` for every user and every pair of items it rated, item_1 < item_2.
+    """``(rarer, other, x, y)`` for every user and every pair of items it rated, dealt over tasks by ``rarer``.
 
-    ``ratings`` must hold one row per (user, item).  They are read three
-    times (per-user counts and both sides of the join), so they are
-    checkpointed once first.
+    ``rarer`` is the item with fewer ratings, or the smaller one of two that are
+    equally popular.  ``ratings`` must hold one row per (user, item).  They are
+    read three times, so they are stored once first.
     """
-    base = reliable_checkpoint(
-        ratings.select(F.col(user).alias("_u"), F.col(item).alias("_i"), F.col(value).alias("_v"))
+    spark = ratings.sparkSession
+    store = lambda df, name: write_table(df, fresh_dir(spark, name))
+    base = store(ratings.select(F.col(user).alias("_u"), F.col(item).alias("_i"), F.col(value).alias("_v")), "co-ratings")
+    popular = store(base.groupBy("_i").agg((-F.count(F.lit(1))).alias("_place")), "item-counts")
+    sizes = base.groupBy("_u").agg(F.count(F.lit(1)).alias("_n"))
+    total = Observation()
+    counted = sizes.observe(total, F.sum(F.col("_n").cast("double") * (F.col("_n") - 1) / 2).alias("pairs"))
+    prolific = store(
+        counted.where(F.col("_n") > chunk).select("_u", F.ceil(F.col("_n") / F.lit(chunk)).cast("int").alias("_blocks")), "prolific-users"
     )
-    salted = base.withColumn("_s", F.pmod(F.xxhash64("_i"), F.lit(USER_SALTS)))
-    parts = salted.groupBy("_u", "_s").agg(F.count(F.lit(1)).alias("_n"))
-    totals = parts.groupBy("_u").agg(F.sum("_n").alias("_n"))
-    blocks = parts.select("_u", "_s").join(totals, "_u").withColumn(
-        "_blocks", F.ceil(F.col("_n") / F.lit(chunk)).cast("int")
+    tasks = max(int((total.get["pairs"] or 0) / PAIRS_PER_TASK) + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    blocks = F.coalesce("_blocks", F.lit(1))
+    placed = base.join(sized_broadcast(popular), "_i").join(sized_broadcast(prolific), "_u", "left").select(
+        "_u", F.struct("_place", F.negate("_i").alias("_order"), "_i", "_v", F.pmod(F.xxhash64("_i"), blocks).cast("int").alias("_own")).alias("_r"),
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_with"),
     )
-    sized = salted.join(blocks, ["_u", "_s"]).withColumn("_own", F.pmod(F.xxhash64("_i", F.lit(1)), F.col("_blocks")).cast("int"))
-    every = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
-    left = sized.select("_u", F.col("_own").alias("_row"), every.alias("_column"), F.col("_i").alias("item_1"), F.col("_v").alias("x"))
-    right = sized.select("_u", every.alias("_row"), F.col("_own").alias("_column"), F.col("_i").alias("item_2"), F.col("_v").alias("y"))
-    return (
-        left.join(right, ["_u", "_row", "_column"])
-        .where(F.col("item_1") < F.col("item_2"))
-        .select("item_1", "item_2", "x", "y")
+    cell = [F.least("_r._own", "_with").alias("_row"), F.greatest("_r._own", "_with").alias("_column")]
+    # Most popular first, so the ratings before one are those of more popular items.
+    lists = placed.groupBy("_u", *cell).agg(F.sort_array(F.collect_list("_r")).alias("_all"))
+    each = lists.select("_row", "_column", "_all", F.posexplode("_all").alias("_before", "_r")).where("_before > 0")
+    before = F.slice("_all", F.lit(1), F.col("_before"))
+    met = F.when(F.col("_row") == F.col("_column"), before).otherwise(F.filter(before, lambda r: r["_own"] != F.col("_r._own")))
+    sent = each.select(F.col("_r._i").alias("rarer"), F.col("_r._v").alias("x"), met["_i"].alias("_items"), met["_v"].alias("_values"))
+    return sent.repartition(tasks, "rarer").select("rarer", "x", F.explode(F.arrays_zip("_items", "_values")).alias("_o")).select(
+        "rarer", F.col("_o._items").alias("other"), "x", F.col("_o._values").alias("y")
     )
 
 
@@ -69,18 +80,18 @@ def item_similarity(
 ) -> DataFrame:
     """``(item_1, item_2, score, n_pairs)`` for every pair with at least one co-rater.
 
-    The pair sums are one aggregation keyed by the item pair, combined on the
-    map side before the shuffle; integer ratings give exact integer sums.
+    All pairs of an item meet in one task, so they are summed up where they are
+    made; integer ratings give exact integer sums.
     """
     pairs = co_rating_pairs(ratings, user, item, value, chunk)
-    sums = pairs.groupBy("item_1", "item_2").agg(
+    sums = pairs.groupBy("rarer", "other").agg(
         F.sum(F.col("x") * F.col("y")).alias("_sxy"),
         F.sum(F.col("x") * F.col("x")).alias("_sxx"),
         F.sum(F.col("y") * F.col("y")).alias("_syy"),
         F.count(F.lit(1)).alias("n_pairs"),
     )
     return sums.select(
-        "item_1", "item_2", cosine_from_sums("_sxy", "_sxx", "_syy").alias("score"), "n_pairs"
+        F.least("rarer", "other").alias("item_1"), F.greatest("rarer", "other").alias("item_2"), cosine_from_sums("_sxy", "_sxx", "_syy").alias("score"), "n_pairs"
     )
 
 
@@ -114,6 +125,5 @@ def neighbours_of(
 def symmetric_pairs(pairs: DataFrame, left: str = "item_1", right: str = "item_2") -> DataFrame:
     """Both directions of each unordered pair: ``(item, neighbour, score, n_pairs)``."""
     rest = [c for c in pairs.columns if c not in (left, right)]
-    forward = pairs.select(F.col(left).alias("item"), F.col(right).alias("neighbour"), *rest)
-    backward = pairs.select(F.col(right).alias("item"), F.col(left).alias("neighbour"), *rest)
-    return forward.unionByName(backward)
+    way = lambda a, b: F.struct(F.col(a).alias("item"), F.col(b).alias("neighbour"))
+    return pairs.select(F.explode(F.array(way(left, right), way(right, left))).alias("_way"), *rest).select("_way.item", "_way.neighbour", *rest)

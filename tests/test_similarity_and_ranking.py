@@ -4,10 +4,11 @@ import math
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from rowforge.operators.ranking import top_k, top_k_per_group, with_global_position
-from rowforge.operators.similarity import item_similarity, neighbours_of
+from rowforge.operators.similarity import co_rating_pairs, item_similarity, neighbours_of
 
 
 def _ratings(rng):
@@ -98,3 +99,12 @@ def test_top_k_per_group(spark):
     assert sorted((r.g, r.i, r.rank) for r in got) == sorted(
         (g, 19 - r, r + 1) for g in range(3) for r in range(3)
     )
+
+
+@pytest.mark.parametrize("chunk", [2, 1024])
+def test_pairs_meet_at_the_rarer_item(spark, chunk):
+    rows = [(u, i, 1 + (u + i) % 5) for u in range(30) for i in range(6) if i == 0 or u % (i + 1) == 0]
+    pairs = co_rating_pairs(spark.createDataFrame(rows, "user_id LONG, movie_id LONG, rating INT"), chunk=chunk).collect()
+    n = {i: sum(r[1] == i for r in rows) for i in range(6)}
+    assert all((n[p.rarer], p.rarer) < (n[p.other], p.other) for p in pairs)
+    assert len(pairs) == sum(a[0] == b[0] and a[1] < b[1] for a in rows for b in rows)
