@@ -21,17 +21,21 @@ def unseen_movies(clean: DataFrame, near: DataFrame, titles: DataFrame, k: int =
     """The ``k`` best movies that each user has not rated, with the rated movie that suggested each.
 
     A rated movie gives each of its neighbours ``near`` points: the rating times the
-    neighbour's score.  A rating meets at most as many rows as a movie has neighbours,
-    and points are added up before users are compared.
+    neighbour's score.  Ratings are dealt out by user once; candidates are made, added
+    up and compared where the user's ratings are.  A user has at most one rating of a movie.
     """
-    rated = clean.select("user_id", F.col("movie_id").alias("seen_id"), "rating")
-    neighbours = near.select(F.col("movie_id").alias("seen_id"), F.col("neighbour_id").alias("movie_id"), "score")
-    reason = F.max(F.struct("rating", "seen_id"))["seen_id"]
-    candidates = (
-        rated.join(sized_broadcast(neighbours), "seen_id").groupBy("user_id", "movie_id")
-        .agg(F.sum(F.col("rating") * F.col("score")).alias("points"), reason.alias("because_id"))
-        .join(clean.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
+    offer = F.struct(F.col("neighbour_id").alias("movie_id"), "score")
+    offers = near.groupBy(F.col("movie_id").alias("seen_id")).agg(F.collect_list(offer).alias("_offers"))
+    rated = clean.select("user_id", F.col("movie_id").alias("seen_id"), "rating").repartition("user_id")
+    # The rated movie itself comes along without a score and marks what the user has seen.
+    seen = F.array(F.struct(F.col("seen_id").alias("movie_id"), F.lit(None).cast("double").alias("score")))
+    offered = rated.join(sized_broadcast(offers), "seen_id", "left").select(
+        "user_id", "seen_id", "rating", F.inline(F.concat(seen, F.coalesce("_offers", F.array().cast("array<struct<movie_id:bigint,score:double>>"))))
     )
+    reason = F.max(F.when(F.col("score").isNotNull(), F.struct("rating", "seen_id")))["seen_id"]
+    candidates = offered.groupBy("user_id", "movie_id").agg(
+        F.sum(F.col("rating") * F.col("score")).alias("points"), reason.alias("because_id"), F.bool_or(F.col("score").isNull()).alias("_seen")
+    ).where("not _seen")
     best = top_k_per_group(candidates, ["user_id"], [F.desc(F.round("points", 6)), F.desc("movie_id")], k)
     titled = best.join(sized_broadcast(titles.select("movie_id", "title")), "movie_id", "left")
     return titled.select("user_id", F.col("rank").cast("int"), "movie_id", "title", "points", "because_id")
