@@ -48,6 +48,20 @@ def sized_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataF
     return F.broadcast(dim) if dim.count() <= max_rows else dim
 
 
+#: Rows that one task groups or joins at a time; larger inputs get more tasks than the session's usual number.
+ROWS_PER_TASK = 500_000
+
+
+def spread(df: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """``df``, whose size is ``n_rows``, dealt out by ``keys``: to more tasks than usual if they are too few for it.
+
+    Grouping by these keys then needs no more memory in a task when the input grows.
+    """
+    tasks = -(-n_rows // ROWS_PER_TASK)
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, *keys) if tasks > usual else df.repartition(*keys)
+
+
 def join_broadcast_lookup(
     df: DataFrame,
     dim: DataFrame,

@@ -15,7 +15,7 @@ pair of blocks is work of its own.  Ordinary users have one block and are not co
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from rowforge.operators.aggregates import cosine_from_sums
@@ -104,14 +104,13 @@ def neighbours_of(
 ) -> DataFrame:
     """``(item, score, n_pairs)`` of every item co-rated with ``target``.
 
-    Only the target's raters are paired: its ratings (one per user) are
-    joined to all ratings by user, so the work is linear in those users'
-    ratings instead of the full quadratic pair set.
+    Each rating is set beside its user's rating of the target (one per user), so the
+    work is linear in the ratings, and ratings that are dealt out by user stay in place.
     """
-    base = ratings.select(F.col(user).alias("_u"), F.col(item).alias("_i"), F.col(value).alias("_v"))
-    anchor = base.where(F.col("_i") == F.lit(target)).select("_u", F.col("_v").alias("x"))
-    others = base.where(F.col("_i") != F.lit(target)).select("_u", "_i", F.col("_v").alias("y"))
-    sums = anchor.join(others, "_u").groupBy("_i").agg(
+    base = ratings.select(F.col(user).alias("_u"), F.col(item).alias("_i"), F.col(value).alias("y"))
+    of_target = F.max(F.when(F.col("_i") == F.lit(target), F.col("y"))).over(Window.partitionBy("_u"))
+    others = base.withColumn("x", of_target).where(F.col("x").isNotNull() & (F.col("_i") != F.lit(target)))
+    sums = others.groupBy("_i").agg(
         F.sum(F.col("x") * F.col("y")).alias("_sxy"),
         F.sum(F.col("x") * F.col("x")).alias("_sxx"),
         F.sum(F.col("y") * F.col("y")).alias("_syy"),

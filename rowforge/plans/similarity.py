@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rowforge.operators.itemsets import frequent_groups, rules_within_groups
 from rowforge.operators.ranking import top_k, top_k_per_group
+from rowforge.operators.relational import spread
 from rowforge.operators.similarity import item_similarity, neighbours_of, symmetric_pairs
 from rowforge.plans.ratings import EFFECTIVE_RATINGS_CTE, effective_ratings, effective_ratings_of, movies, raw_ratings
 from rowforge.session import fresh_dir, reliable_checkpoint
@@ -79,13 +80,11 @@ def similar_movies_top10(
 ) -> DataFrame:
     """The ``k`` movies most similar to ``movie`` with strict score and support thresholds.
 
-    Only pairs that include ``movie`` are built: its raters' ratings are
-    joined to theirs, instead of building every pair and filtering.
+    Only pairs that include ``movie`` are built.  Ratings are dealt out by user once,
+    and both the cleaning and the pairing happen there.
     """
     raw = raw_ratings(spark, base_dir)
-    raters = raw.where(F.col("movie_id") == F.lit(movie)).select("user_id").distinct()
-    # De-duplication works within a user, so only the raters' rows need it.
-    e = effective_ratings_of(raw.join(raters, "user_id", "left_semi"))
+    e = effective_ratings_of(spread(raw, raw.count(), "user_id"))
     near = neighbours_of(e, movie, user="user_id", item="movie_id", value="rating")
     cands = near.where((F.col("score") > min_score) & (F.col("n_pairs") > min_pairs))
     return _titled_top(spark, base_dir, cands, k)
