@@ -1,6 +1,7 @@
 """Large inputs are grouped in more tasks, not in larger ones."""
 
 from rowforge.operators import relational
+from rowforge.plans.similarity import similar_movies_top10_low_support
 
 
 def test_tasks_grow_in_number_with_the_rows(spark, monkeypatch):
@@ -9,3 +10,13 @@ def test_tasks_grow_in_number_with_the_rows(spark, monkeypatch):
     rows = spark.range(10 * usual + 30)
     assert relational.spread(rows, rows.count(), "id").rdd.getNumPartitions() == usual + 3
     assert relational.spread(spark.range(10), 10, "id").rdd.getNumPartitions() <= usual
+
+
+def test_one_movies_neighbours_need_no_join_of_the_ratings(spark, tmp_path):
+    rows = [(u, m, 1 + (u + m) % 5, 100 + u) for u in range(12) for m in (1, 2, 3)]
+    spark.createDataFrame(rows, "user_id LONG, movie_id LONG, rating INT, rated_at LONG").write.parquet(f"{tmp_path}/movie_ratings.parquet")
+    spark.createDataFrame([(2, "Two")], "movie_id LONG, title STRING").write.parquet(f"{tmp_path}/movies.parquet")
+    near = similar_movies_top10_low_support(spark, str(tmp_path))
+    plan = near._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1  # the titles
+    assert all(r.n_pairs == 12 and r.title == ("Two" if r.movie_id == 2 else None) for r in near.collect())
