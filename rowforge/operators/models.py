@@ -203,14 +203,20 @@ def _best_of(users: np.ndarray, items: np.ndarray, k: int) -> tuple[np.ndarray,
     while start < len(items) and len(open_users):
         part = items[start : start + step]
         products = users[open_users] @ part.T
-        better = (products > score[open_users, -1:]).nonzero()
-        rows, first = np.unique(better[0], return_index=True)
-        for row, columns in zip(rows, np.split(better[1], first[1:])):
-            user = open_users[row]
-            all_scores = np.concatenate([score[user], products[row, columns]])
-            best = np.argsort(-all_scores, kind="stable")[:k]
-            place[user] = np.concatenate([place[user], columns + start])[best]
-            score[user] = all_scores[best]
+        if start == 0:
+            place = np.argsort(-products, axis=1, kind="stable")[:, :k]
+            score = np.take_along_axis(products, place, axis=1)
+        else:
+            row, column = np.divmod(np.flatnonzero(products > score[open_users, -1:]), len(part))
+            rows, owner = np.unique(row, return_inverse=True)
+            better = open_users[rows]
+            # All users' old and new products are sorted at once; of equal ones the old come first.
+            owners = np.concatenate([np.repeat(np.arange(len(rows)), k), owner])
+            scores = np.concatenate([score[better].ravel(), products[row, column]])
+            places = np.concatenate([place[better].ravel(), column + start])
+            order = np.lexsort((-scores, owners))
+            best = order[np.searchsorted(owners[order], np.arange(len(rows)))[:, None] + np.arange(k)]
+            place[better], score[better] = places[best], scores[best]
         start, step = start + len(part), min(step * 2, 8192)
         if start < len(items):
             # The margin covers rounding in the products and lengths.

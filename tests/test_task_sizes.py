@@ -1,6 +1,8 @@
 """Large inputs are grouped in more tasks, not in larger ones."""
 
-from rowforge.operators import relational
+import numpy as np
+
+from rowforge.operators import models, relational
 from rowforge.plans.similarity import similar_movies_top10_low_support
 
 
@@ -20,3 +22,15 @@ def test_one_movies_neighbours_need_no_join_of_the_ratings(spark, tmp_path):
     plan = near._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join ") == 1  # the titles
     assert all(r.n_pairs == 12 and r.title == ("Two" if r.movie_id == 2 else None) for r in near.collect())
+
+
+def test_users_best_items_are_sorted_in_bulk(monkeypatch):
+    rng = np.random.default_rng(5)
+    users, items = rng.integers(-3, 4, (300, 4)).astype(np.float32), rng.integers(-3, 4, (2000, 4)).astype(np.float32)
+    items = items[np.argsort(-np.linalg.norm(items, axis=1), kind="stable")]
+    want = np.argsort(-(users @ items.T), axis=1, kind="stable")[:, :7]
+    sorts, plain = [], np.argsort
+    monkeypatch.setattr(np, "argsort", lambda *a, **b: sorts.append(1) or plain(*a, **b))
+    place, score = models._best_of(users, items, 7)
+    assert len(sorts) <= 1  # not one for each user
+    assert (place == want).all() and (score == np.take_along_axis(users @ items.T, want, axis=1)).all()
