@@ -117,13 +117,15 @@ def movie_similarities_export(
 ) -> DataFrame:
     """Batch export: write every pair as delimited text, then report ``movie``'s best neighbours.
 
-    The report reads the written text back, so it also proves that the
-    export round-trips; the pairs are computed once.
+    The text is packed with gzip, as the pairs far outnumber the ratings.  The report
+    reads the written text back, so it also proves that the export round-trips; the
+    pairs are computed once.
     """
     out_dir = fresh_dir(spark, "movie-pairs-text")
-    sink_delimited_text(pair_table(effective_ratings(spark, base_dir, clean)), out_dir, sep=",")
+    sink_delimited_text(pair_table(effective_ratings(spark, base_dir, clean)), out_dir, sep=",", compression="gzip")
     written = scan_delimited(spark, out_dir, PAIR_SCHEMA, sep=",")
-    near = symmetric_pairs(written, "movie_1", "movie_2").where(F.col("item") == F.lit(movie))
+    own = written.where((F.col("movie_1") == movie) | (F.col("movie_2") == movie))
+    near = symmetric_pairs(own, "movie_1", "movie_2").where(F.col("item") == F.lit(movie))
     cands = near.select(F.col("neighbour").alias("movie_id"), "score", "n_pairs").where(
         (F.col("score") > min_score) & (F.col("n_pairs") > min_pairs)
     )
