@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from rowforge.operators import models, relational
-from rowforge.plans.similarity import movie_similarities_export, similar_movies_top10_low_support
+from rowforge.plans.similarity import movie_similarities_export, movie_similarities_export_low_support, similar_movies_top10_low_support
 from rowforge.session import checkpoint_root
 
 
@@ -29,7 +29,7 @@ def test_one_movies_neighbours_need_no_join_of_the_ratings(spark, tmp_path):
     assert all(r.n_pairs == 12 and r.title == ("Two" if r.movie_id == 2 else None) for r in near.collect())
 
 
-@pytest.mark.parametrize("export", [movie_similarities_export])
+@pytest.mark.parametrize("export", [movie_similarities_export, movie_similarities_export_low_support])
 def test_exported_pairs_are_packed_text(spark, tmp_path, export):
     rows = [(u, m, 1 + (u + m) % 5, 100 + u) for u in range(12) for m in (1, 2, 3)]
     spark.createDataFrame(rows, "user_id LONG, movie_id LONG, rating INT, rated_at LONG").write.parquet(f"{tmp_path}/movie_ratings.parquet")
