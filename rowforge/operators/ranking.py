@@ -69,13 +69,20 @@ def numbered_with_total(
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = _cols(order)
     ranged = reliable_checkpoint(df.repartitionByRange(parts, *cols).sortWithinPartitions(*cols))
-    tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
+    return numbered_as_stored(ranged, name)
+
+
+def numbered_as_stored(df: DataFrame, name: str = "position") -> tuple[DataFrame, int]:
+    """Number the rows of a stored table or checkpoint 1..n in the order in which they lie there, and count them.
+
+    Nothing is sorted or moved.  ``df`` must give the same partitions each time it is read.
+    """
+    tagged = df.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     )
     counts = dict(tagged.groupBy("_pid").count().collect())
-    n_parts = ranged.rdd.getNumPartitions()
     offsets, running = [], 0
-    for pid in range(n_parts):
+    for pid in range(max(counts, default=0) + 1):
         offsets.append(running)
         running += counts.get(pid, 0)
     offset_col = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_pid") + 1)

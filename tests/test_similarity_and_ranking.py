@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from rowforge.operators.ranking import top_k, top_k_per_group, with_global_position
+from rowforge.operators.ranking import numbered_as_stored, top_k, top_k_per_group, with_global_position
 from rowforge.operators.similarity import co_rating_pairs, item_similarity, neighbours_of
 
 
@@ -86,6 +86,12 @@ def test_global_position_matches_sorted_order(spark):
     assert sorted((r.p, r.k, r.id) for r in got) == [(i + 1, k, v) for i, (k, v) in enumerate(want)]
 
 
+def test_stored_rows_are_numbered_where_they_lie(spark):
+    numbered, n = numbered_as_stored(spark.range(0, 100, 1, 7).where("id < 20 OR id > 60"), "p")
+    assert n == 59 and [r.p for r in sorted(numbered.collect())] == list(range(1, 60))
+    assert numbered_as_stored(spark.range(0))[1] == 0
+
+
 def test_top_k_breaks_ties_by_last_key(spark):
     df = spark.createDataFrame([(1, 5), (2, 5), (3, 5), (4, 1)], "id INT, n INT")
     got = [tuple(r) for r in top_k(df, [F.desc("n"), F.asc("id")], 2).orderBy("rank").collect()]
