@@ -149,6 +149,7 @@ def als_fit(
     reg: float = 0.01,
     seed: int = 42,
     num_blocks: int = ALS_BLOCKS,
+    stored: bool = False,
 ) -> FactorModel:
     """Explicit-feedback ALS on ratings whose ids may exceed 32 bits.
 
@@ -156,8 +157,10 @@ def als_fit(
     model is fitted on the indexes, and the index tables are kept to map
     results back.  Mapping and block count depend on neither the size of the
     cluster nor the range of the ids, so equal ratings give equal models.
+    Ratings that are ``stored`` already are read from there instead of being written again.
     """
-    ratings = reliable_checkpoint(ratings.select(user, item, rating))
+    ratings = ratings.select(user, item, rating)
+    ratings = ratings if stored else reliable_checkpoint(ratings)
     users = reliable_checkpoint(dense_index(ratings, user, "user_idx"))
     items = reliable_checkpoint(dense_index(ratings, item, "item_idx"))
     shell = FactorModel(None, users, items, user, item)

@@ -4,8 +4,10 @@ recommendations over effective ratings."""
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
@@ -127,22 +129,30 @@ def als_recommend_all_users(spark: SparkSession, base_dir: str, k: int = 10, cle
     return write_table(recs, fresh_dir(spark, "recommendations"), sort_within=["user_id", "rank"])
 
 
+#: Models of a cross-validation that are fitted at the same time.
+FITS_AT_ONCE = 5
+
+
 def recommender_cross_validation(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """Error of the movie recommender on unseen panel ratings, per fold in time order.
 
     Each fold is predicted by a model of the other folds.  ``rmse`` covers the
     rows whose user and movie both occur there, and ``mean_rmse`` is the error
-    of predicting the mean training rating for the same rows.
+    of predicting the mean training rating for the same rows.  A fit is a long chain
+    of short steps, so the folds are fitted side by side to keep all cores busy.
     """
     clean = effective_ratings_of(read_table(spark, base_dir, "panel_ratings"))
     folds = reliable_checkpoint(kfold_split(clean, ["rated_at", "user_id", "movie_id"], k=k))
-    return reduce(DataFrame.union, [_fold_error(folds, fold) for fold in range(1, k + 1)])
+    # Wrapped one by one, as threads must not share Spark's local properties.
+    fits = [inheritable_thread_target(spark)(partial(_fold_error, folds, fold)) for fold in range(1, k + 1)]
+    with ThreadPool(min(k, FITS_AT_ONCE)) as pool:
+        return reduce(DataFrame.union, pool.map(lambda fit: fit(), fits))
 
 
 def _fold_error(folds: DataFrame, fold: int) -> DataFrame:
     """One row comparing the predictions for ``fold`` with its ratings."""
     train, test = folds.where(F.col("fold") != fold), folds.where(F.col("fold") == fold)
-    predicted = als_predict(als_fit(train), test)
+    predicted = als_predict(als_fit(train, stored=True), test)
     known = train.agg(F.count(F.lit(1)).alias("n_train"), F.avg("rating").alias("_mean"))
     # Sums from which the error of any constant prediction follows.
     errors = predicted.agg(

@@ -1,6 +1,7 @@
 """Influence against a linear solver, rating batches on small rows, and cross-validated errors."""
 
 import os
+import threading
 
 import numpy as np
 
@@ -52,3 +53,10 @@ def test_recommender_beats_the_mean_on_every_fold(spark):
     rows = models.recommender_cross_validation(spark, os.path.join(data_root(), "sf0.001")).collect()
     assert [r.fold for r in rows] == [1, 2, 3, 4, 5] and len({r.n_train + r.n_test for r in rows}) == 1
     assert all(0 < r.rmse < 0.85 * r.mean_rmse and r.n_scored <= r.n_test for r in rows)
+
+
+def test_folds_are_fitted_side_by_side(spark, monkeypatch):
+    met, fit = threading.Barrier(2), models.als_fit
+    monkeypatch.setattr(models, "als_fit", lambda train, **how: met.wait(60) is not None and fit(train, **how))
+    rows = models.recommender_cross_validation(spark, os.path.join(data_root(), "sf0.001"), k=2).collect()
+    assert [r.fold for r in rows] == [1, 2]
