@@ -29,6 +29,19 @@ PAIR_CHUNK = 1024
 PAIRS_PER_TASK = 4_000_000
 
 
+def _narrow_types(table: DataFrame, *cols: str) -> list[str]:
+    """For each column the smallest integer type that holds all its values; its own type if they are no integers."""
+    ends = table.agg(*[F.struct(F.min(c), F.max(c)) for c in cols]).first()
+    types = dict(table.dtypes)
+
+    def narrow(own: str, low, high) -> str:
+        if own not in ("int", "bigint") or low is None:
+            return own
+        return next((t for t, bits in (("tinyint", 7), ("int", 31)) if -(2**bits) <= low and high < 2**bits), own)
+
+    return [narrow(types[c], *ends[k]) for k, c in enumerate(cols)]
+
+
 def co_rating_pairs(
     ratings: DataFrame,
     user: str = "user_id",
@@ -40,7 +53,8 @@ def co_rating_pairs(
 
     ``rarer`` is the item with fewer ratings, or the smaller one of two that are
     equally popular.  ``ratings`` must hold one row per (user, item).  They are
-    read three times, so they are stored once first.
+    read several times, so they are stored once first.  The lists of items and values
+    are most of what is shuffled, so they travel in the smallest types that hold them.
     """
     spark = ratings.sparkSession
     store = lambda df, name: write_table(df, fresh_dir(spark, name))
@@ -48,26 +62,32 @@ def co_rating_pairs(
     popular = store(base.groupBy("_i").agg((-F.count(F.lit(1))).alias("_place")), "item-counts")
     sizes = base.groupBy("_u").agg(F.count(F.lit(1)).alias("_n"))
     total = Observation()
+    blocks_of = F.ceil(F.col("_n") / F.lit(chunk))
     counted = sizes.observe(total, F.sum(F.col("_n").cast("double") * (F.col("_n") - 1) / 2).alias("pairs"))
     prolific = store(
-        counted.where(F.col("_n") > chunk).select("_u", F.ceil(F.col("_n") / F.lit(chunk)).cast("int").alias("_blocks")), "prolific-users"
+        counted.where(F.col("_n") > chunk).select("_u", blocks_of.cast("int").alias("_blocks")), "prolific-users"
     )
     tasks = max(int((total.get["pairs"] or 0) / PAIRS_PER_TASK) + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
+    (item_type, value_type), (item_sent, value_sent) = [t for _, t in base.select("_i", "_v").dtypes], _narrow_types(base, "_i", "_v")
     blocks = F.coalesce("_blocks", F.lit(1))
     placed = base.join(sized_broadcast(popular), "_i").join(sized_broadcast(prolific), "_u", "left").select(
-        "_u", F.struct("_place", F.negate("_i").alias("_order"), "_i", "_v", F.pmod(F.xxhash64("_i"), blocks).cast("int").alias("_own")).alias("_r"),
+        "_u", F.struct(
+            "_place", F.negate("_i").alias("_order"), F.col("_i").cast(item_sent).alias("_i"), F.col("_v").cast(value_sent).alias("_v"),
+            F.pmod(F.xxhash64("_i"), blocks).cast("int").alias("_own"),
+        ).alias("_r"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_with"),
     )
-    cell = [F.least("_r._own", "_with").alias("_row"), F.greatest("_r._own", "_with").alias("_column")]
+    cells = placed.select("_u", "_r", F.least("_r._own", "_with").alias("_row"), F.greatest("_r._own", "_with").alias("_column"))
+    group = ["_u", "_row", "_column"]
     # Most popular first, so the ratings before one are those of more popular items.
-    lists = placed.groupBy("_u", *cell).agg(F.sort_array(F.collect_list("_r")).alias("_all"))
+    lists = cells.groupBy(*group).agg(F.sort_array(F.collect_list("_r")).alias("_all"))
     each = lists.select("_row", "_column", "_all", F.posexplode("_all").alias("_before", "_r")).where("_before > 0")
     before = F.slice("_all", F.lit(1), F.col("_before"))
     met = F.when(F.col("_row") == F.col("_column"), before).otherwise(F.filter(before, lambda r: r["_own"] != F.col("_r._own")))
-    sent = each.select(F.col("_r._i").alias("rarer"), F.col("_r._v").alias("x"), met["_i"].alias("_items"), met["_v"].alias("_values"))
+    sent = each.select(F.col("_r._i").cast(item_type).alias("rarer"), F.col("_r._v").cast(value_type).alias("x"), met["_i"].alias("_items"), met["_v"].alias("_values"))
     return sent.repartition(tasks, "rarer").select("rarer", "x", F.explode(F.arrays_zip("_items", "_values")).alias("_o")).select(
-        "rarer", F.col("_o._items").alias("other"), "x", F.col("_o._values").alias("y")
+        "rarer", F.col("_o._items").cast(item_type).alias("other"), "x", F.col("_o._values").cast(value_type).alias("y")
     )
 
 

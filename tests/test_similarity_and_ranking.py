@@ -114,3 +114,13 @@ def test_pairs_meet_at_the_rarer_item(spark, chunk):
     n = {i: sum(r[1] == i for r in rows) for i in range(6)}
     assert all((n[p.rarer], p.rarer) < (n[p.other], p.other) for p in pairs)
     assert len(pairs) == sum(a[0] == b[0] and a[1] < b[1] for a in rows for b in rows)
+
+
+@pytest.mark.parametrize("offset", [0, 1 << 40])
+def test_pairs_travel_in_the_smallest_types_that_hold_them(spark, offset):
+    rows = [(u, i + offset, r) for u, i, r in _ratings(random.Random(9))]
+    df = spark.createDataFrame(rows, "user_id LONG, movie_id LONG, rating INT")
+    pairs = co_rating_pairs(df)
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count("as tinyint)") >= (1 if offset else 2)
+    assert dict(pairs.dtypes) == {"rarer": "bigint", "other": "bigint", "x": "int", "y": "int"}
+    assert {(r.item_1, r.item_2): r.n_pairs for r in item_similarity(df).collect()} == {k: n for k, (_, n) in _brute(rows).items()}
