@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from rowforge.operators.aggregates import cosine_from_sums
-from rowforge.operators.relational import sized_broadcast
+from rowforge.operators.relational import sized_broadcast, spread
 from rowforge.session import fresh_dir
 from rowforge.sources.files import write_table
 
 # Ratings per block of one user.
 PAIR_CHUNK = 1024
 # Co-ratings that one task sums up, on average; this bounds its memory whatever the input's size.
-PAIRS_PER_TASK = 4_000_000
+PAIRS_PER_TASK = 1_000_000
 
 
 def _narrow_types(table: DataFrame, *cols: str) -> list[str]:
@@ -63,7 +63,9 @@ def co_rating_pairs(
     sizes = base.groupBy("_u").agg(F.count(F.lit(1)).alias("_n"))
     total = Observation()
     blocks_of = F.ceil(F.col("_n") / F.lit(chunk))
-    counted = sizes.observe(total, F.sum(F.col("_n").cast("double") * (F.col("_n") - 1) / 2).alias("pairs"))
+    counted = sizes.observe(
+        total, F.sum(F.col("_n").cast("double") * (F.col("_n") - 1) / 2).alias("pairs"), F.sum(F.col("_n") * blocks_of).alias("placed")
+    )
     prolific = store(
         counted.where(F.col("_n") > chunk).select("_u", blocks_of.cast("int").alias("_blocks")), "prolific-users"
     )
@@ -81,7 +83,7 @@ def co_rating_pairs(
     cells = placed.select("_u", "_r", F.least("_r._own", "_with").alias("_row"), F.greatest("_r._own", "_with").alias("_column"))
     group = ["_u", "_row", "_column"]
     # Most popular first, so the ratings before one are those of more popular items.
-    lists = cells.groupBy(*group).agg(F.sort_array(F.collect_list("_r")).alias("_all"))
+    lists = spread(cells, total.get["placed"] or 0, *group).groupBy(*group).agg(F.sort_array(F.collect_list("_r")).alias("_all"))
     each = lists.select("_row", "_column", "_all", F.posexplode("_all").alias("_before", "_r")).where("_before > 0")
     before = F.slice("_all", F.lit(1), F.col("_before"))
     met = F.when(F.col("_row") == F.col("_column"), before).otherwise(F.filter(before, lambda r: r["_own"] != F.col("_r._own")))

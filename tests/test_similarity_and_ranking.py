@@ -2,11 +2,13 @@
 
 import math
 import random
+import re
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from rowforge.operators import relational
 from rowforge.operators.ranking import numbered_as_stored, top_k, top_k_per_group, with_global_position
 from rowforge.operators.similarity import co_rating_pairs, item_similarity, neighbours_of
 
@@ -124,3 +126,10 @@ def test_pairs_travel_in_the_smallest_types_that_hold_them(spark, offset):
     assert pairs._jdf.queryExecution().optimizedPlan().toString().count("as tinyint)") >= (1 if offset else 2)
     assert dict(pairs.dtypes) == {"rarer": "bigint", "other": "bigint", "x": "int", "y": "int"}
     assert {(r.item_1, r.item_2): r.n_pairs for r in item_similarity(df).collect()} == {k: n for k, (_, n) in _brute(rows).items()}
+
+
+def test_users_lists_are_built_in_more_tasks_when_there_are_more_ratings(spark, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 5)
+    rows = _ratings(random.Random(9))
+    plan = co_rating_pairs(spark.createDataFrame(rows, "user_id LONG, movie_id LONG, rating INT"))._jdf.queryExecution().optimizedPlan()
+    assert re.search(rf"RepartitionByExpression \[_u#\d+L, _row#\d+, _column#\d+L?\], {-(-len(rows) // 5)}\b", plan.toString())
